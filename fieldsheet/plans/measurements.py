@@ -14,7 +14,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fieldsheet.functions.casting import parse_float
-from fieldsheet.operators import profiling
+from fieldsheet.operators import approximate, profiling
+from fieldsheet.operators.ordering import frequency_positions
 from fieldsheet.operators.filters import null_or_empty_counts
 from fieldsheet.operators.repair import (
     CATEGORY_SENTINELS,
@@ -269,6 +270,26 @@ def renamed_label_columns(spark: SparkSession, tables_dir: str) -> DataFrame:
     return rename_columns(raw, {"species": "label", "island": "site"})
 
 
+def species_by_frequency(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Stored species values by descending count, the order carried in ``position``."""
+    counts = profiling.value_counts(_raw(spark, tables_dir), "species", "species", "n")
+    return frequency_positions(counts, "species")
+
+
+# Columns whose distinct counts are estimated: ids, islands, observers and raw readings.
+SKETCHED_COLUMNS = ["sample_id", "island", "observer", "culmen_length_mm"]
+
+
+def approx_measurement_cardinality(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Estimated distinct values of high-cardinality sheet columns, one pass."""
+    return approximate.approx_distinct_counts(_raw(spark, tables_dir), SKETCHED_COLUMNS)
+
+
+def approx_top_islands(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The ten most frequent islands with estimated counts, from one sketch pass."""
+    return approximate.approx_top_values(_raw(spark, tables_dir), "island", 10)
+
+
 # ---------------------------------------------------------------- reference SQL (DuckDB)
 
 MEASUREMENT_CLEANING_SQL = _q.CLEANED_MEASUREMENTS
@@ -277,3 +298,137 @@ SPECIES_SEX_MASS_SUMMARY_SQL = (
     f"SELECT species, sex, count(*) AS n, avg(CAST(body_mass_g AS DOUBLE)) AS mean_body_mass_g "
     f"FROM ({_q.CLEANED_MEASUREMENTS}) GROUP BY species, sex"
 )
+
+CAST_MEASUREMENT_FLOATS_SQL = f"SELECT sample_id, {', '.join(_q.MEASUREMENTS)} FROM ({_q.CAST_MEASUREMENTS})"
+
+CAST_MEASUREMENT_NULLS_SQL = " UNION ALL ".join(
+    f"SELECT '{c}' AS column_name, '{t}' AS data_type, count(*) FILTER (WHERE {c} IS NULL) AS n_null "
+    f"FROM ({_q.CAST_MEASUREMENTS})"
+    for c, t in [
+        ("sample_id", "bigint"), ("species", "string"), ("island", "string"),
+        ("culmen_length_mm", "float"), ("culmen_depth_mm", "float"), ("flipper_length_mm", "float"),
+        ("body_mass_g", "float"), ("sex", "string"), ("observed_at", "timestamp"), ("loaded_at", "timestamp"),
+        ("observer", "string"), ("remarks", "string"),
+    ]
+)
+
+
+def _describe_sql(source: str) -> str:
+    num = [
+        f"SELECT '{c}' AS column_name, count({c}) AS n, "
+        f"avg(CASE WHEN NOT isnan({c}) THEN CAST({c} AS DOUBLE) END) AS mean, "
+        f"stddev_samp(CASE WHEN NOT isnan({c}) THEN CAST({c} AS DOUBLE) END) AS stddev, "
+        f"min(CASE WHEN NOT isnan({c}) THEN CAST({c} AS DOUBLE) END) AS min_num, "
+        f"max(CASE WHEN NOT isnan({c}) THEN CAST({c} AS DOUBLE) END) AS max_num, "
+        f"CAST(NULL AS VARCHAR) AS min_text, CAST(NULL AS VARCHAR) AS max_text FROM ({source})"
+        for c in _q.MEASUREMENTS
+    ]
+    text = [f"SELECT '{c}', count({c}), NULL, NULL, NULL, NULL, min({c}), max({c}) FROM ({source})" for c in _q.CATEGORIES]
+    return " UNION ALL ".join(num + text)
+
+
+DESCRIBE_CAST_MEASUREMENTS_SQL = _describe_sql(_q.CAST_MEASUREMENTS)
+REPAIRED_DESCRIBE_SUMMARY_SQL = _describe_sql(_q.CLEANED_MEASUREMENTS)
+
+
+def _value_counts_sql(source: str) -> str:
+    return " UNION ALL ".join(
+        f"SELECT '{c}' AS column_name, {c} AS value, count(*) AS n FROM ({source}) GROUP BY {c}" for c in _q.CATEGORIES
+    )
+
+
+REPAIRED_VALUE_COUNTS_SQL = _value_counts_sql(_q.CLEANED_MEASUREMENTS)
+
+CATEGORY_MODES_SQL = " UNION ALL ".join(
+    f"SELECT * FROM (SELECT '{c}' AS column_name, {c} AS mode, {c} IS NULL AS mode_is_null, count(*) AS n "
+    f"FROM bird_measurements GROUP BY {c} ORDER BY n DESC, {c} NULLS LAST LIMIT 1)"
+    for c in _q.CATEGORIES
+)
+
+CATEGORY_CARDINALITY_SQL = " UNION ALL ".join(
+    f"SELECT '{c}' AS column_name, (SELECT count(*) FROM (SELECT DISTINCT {c} FROM bird_measurements)) AS n_distinct"
+    for c in _q.CATEGORIES
+)
+
+ISLAND_VALUE_COUNTS_SQL = "SELECT island AS value, count(*) AS n FROM bird_measurements GROUP BY island"
+
+MOST_FREQUENT_SEX_SQL = (
+    "SELECT sex, count(*) AS n FROM bird_measurements GROUP BY sex ORDER BY n DESC, sex NULLS LAST LIMIT 1"
+)
+
+SPECIES_BY_FREQUENCY_SQL = (
+    "SELECT CAST(row_number() OVER (ORDER BY n DESC, species NULLS LAST) AS INTEGER) AS position, species, n "
+    "FROM (SELECT species, count(*) AS n FROM bird_measurements GROUP BY species)"
+)
+
+_TEXT_COLUMNS = ["species", "island", *_q.MEASUREMENTS, "sex", "observer", "remarks"]
+
+TEXT_COLUMN_GAPS_SQL = " UNION ALL ".join(
+    f"SELECT '{c}' AS column_name, count(*) FILTER (WHERE {c} IS NULL OR {c} = '') AS n FROM bird_measurements"
+    for c in _TEXT_COLUMNS
+)
+
+SHEET_CONSTANT_FILL_SQL = "SELECT sample_id, " + ", ".join(
+    f"CASE WHEN {m} IS NULL OR isnan({m}) THEN CAST({v} AS FLOAT) ELSE {m} END AS {m}"
+    for m, v in SHEET_FILL_CONSTANTS.items()
+) + f" FROM ({_q.CAST_MEASUREMENTS})"
+
+MEAN_FILL_SQL = (
+    f"WITH c AS ({_q.CAST_MEASUREMENTS}), f AS (SELECT "
+    + ", ".join(f"CAST(avg(CASE WHEN NOT isnan({m}) THEN {m} END) AS FLOAT) AS f_{m}" for m in _q.MEASUREMENTS)
+    + " FROM c) SELECT sample_id, "
+    + ", ".join(
+        f"CASE WHEN ({m} IS NULL OR isnan({m})) AND (SELECT f_{m} FROM f) IS NOT NULL THEN (SELECT f_{m} FROM f) "
+        f"ELSE {m} END AS {m}"
+        for m in _q.MEASUREMENTS
+    )
+    + " FROM c"
+)
+
+SEX_SENTINELS_MARKED_SQL = (
+    "SELECT sample_id, CASE WHEN sex IN ('NA', '.') THEN 'missing' ELSE sex END AS sex FROM bird_measurements"
+)
+
+CATEGORY_MODE_REPAIR_SQL = "SELECT sample_id, " + ", ".join(
+    f"CASE WHEN {c} IN ('NA', '.') AND {_q.mode_of('bird_measurements', c)} IS NOT NULL "
+    f"THEN {_q.mode_of('bird_measurements', c)} ELSE {c} END AS {c}"
+    for c in _q.CATEGORIES
+) + " FROM bird_measurements"
+
+WITHOUT_OBSERVER_COLUMNS_SQL = (
+    "SELECT sample_id, species, island, culmen_length_mm, culmen_depth_mm, flipper_length_mm, body_mass_g, sex, "
+    "observed_at, loaded_at FROM bird_measurements"
+)
+
+RENAMED_LABEL_COLUMNS_SQL = "SELECT sample_id, species AS label, island AS site FROM bird_measurements"
+
+
+def _markers_sql(source: str, stage: str) -> str:
+    return " UNION ALL ".join(
+        f"SELECT '{c}' AS column_name, '{stage}' AS stage, count(*) FILTER (WHERE {c} IS NULL) AS n_null, "
+        f"count(*) FILTER (WHERE {c} = '') AS n_empty, "
+        f"count(*) FILTER (WHERE regexp_full_match({c}, '[ \\t\\n\\x0B\\f\\r]+')) AS n_blank, "
+        f"count(*) FILTER (WHERE {c} = 'NA') AS n_na, count(*) FILTER (WHERE {c} = '.') AS n_dot FROM ({source})"
+        for c in _q.CATEGORIES
+    )
+
+
+SENTINEL_AUDIT_SQL = _markers_sql("SELECT * FROM bird_measurements", "raw") + " UNION ALL " + _markers_sql(
+    _q.CLEANED_MEASUREMENTS, "repaired"
+)
+
+MEASUREMENT_PROFILE_REPORT_SQL = (
+    " UNION ALL ".join(
+        f"SELECT '{c}' AS column_name, 'value' AS kind, {c} AS value, {c} IS NULL AS is_null, count(*) AS n, "
+        f"CAST(NULL AS BIGINT) AS n_null, CAST(NULL AS BIGINT) AS n_distinct FROM ({_q.CAST_MEASUREMENTS}) GROUP BY {c}"
+        for c in _q.CATEGORIES
+    )
+    + " UNION ALL "
+    + " UNION ALL ".join(
+        f"SELECT '{c}', 'column', NULL, NULL, count(*), count(*) FILTER (WHERE {c} IS NULL), "
+        f"(SELECT count(*) FROM (SELECT DISTINCT {c} FROM ({_q.CAST_MEASUREMENTS}))) FROM ({_q.CAST_MEASUREMENTS})"
+        for c in [
+            "sample_id", "species", "island", *_q.MEASUREMENTS, "sex", "observed_at", "loaded_at", "observer", "remarks"
+        ]
+    )
+)
