@@ -21,6 +21,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fieldsheet.operators import classification, evaluation, features, splitting
+from fieldsheet.plans import sqltext as _q
 from fieldsheet.plans.measurements import (
     CATEGORY_COLUMNS,
     MEASUREMENT_COLUMNS,
@@ -293,3 +294,60 @@ def write_unlabeled_predictions(spark: SparkSession, tables_dir: str, output_pat
 def unlabeled_species_predictions(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Predicted species of rows without one, written to a new table under the checkpoint folder."""
     return write_unlabeled_predictions(spark, tables_dir, scratch_path(spark, "unlabeled-predictions"))
+
+
+# ---------------------------------------------------------------- reference SQL (DuckDB)
+
+_M = MEASUREMENT_COLUMNS
+_USABLE = (
+    f"SELECT * FROM ({_q.CLEANED_MEASUREMENTS}) WHERE "
+    + " AND ".join(f"{c} IS NOT NULL" for c in CATEGORY_COLUMNS + _M)
+)
+_DICTIONARY = (
+    f"WITH u AS ({_USABLE}), c AS ("
+    + " UNION ALL ".join(f"SELECT '{c}' AS column_name, {c} AS value, count(*) AS n FROM u GROUP BY {c}" for c in CATEGORY_COLUMNS)
+    + ") SELECT column_name, value, CAST(row_number() OVER (PARTITION BY column_name ORDER BY n DESC, value) - 1 AS DOUBLE) "
+    "AS index FROM c"
+)
+_INDEXED = (
+    f"WITH d AS ({_DICTIONARY}) SELECT u.*, ls.index AS label, li.index AS island_index, lx.index AS sex_index "
+    f"FROM ({_USABLE}) u JOIN d ls ON ls.column_name = 'species' AND ls.value = u.species "
+    "JOIN d li ON li.column_name = 'island' AND li.value = u.island "
+    "JOIN d lx ON lx.column_name = 'sex' AND lx.value = u.sex"
+)
+_Z = ", ".join(
+    f"CASE WHEN coalesce(stddev_samp(CAST({m} AS DOUBLE)) OVER (), 0) = 0 THEN 0.0 "
+    f"ELSE (CAST({m} AS DOUBLE) - avg(CAST({m} AS DOUBLE)) OVER ()) / stddev_samp(CAST({m} AS DOUBLE)) OVER () END"
+    for m in _M
+)
+
+CATEGORY_DICTIONARIES_SQL = _DICTIONARY
+
+MEASUREMENT_VECTORS_SQL = (
+    f"SELECT sample_id, [{', '.join(f'CAST({m} AS DOUBLE)' for m in _M)}] AS features FROM ({_USABLE})"
+)
+
+SIX_SLOT_VECTORS_SQL = (
+    f"SELECT sample_id, [{', '.join(f'CAST({m} AS DOUBLE)' for m in _M)}, island_index, sex_index] AS features "
+    f"FROM ({_INDEXED})"
+)
+
+MEASUREMENT_SCALER_SQL = " UNION ALL ".join(
+    f"SELECT {i} AS slot, avg(CAST({m} AS DOUBLE)) AS mean, coalesce(stddev_samp(CAST({m} AS DOUBLE)), 0) AS std "
+    f"FROM ({_USABLE})"
+    for i, m in enumerate(_M)
+)
+
+SCALED_MEASUREMENTS_SQL = f"SELECT sample_id, [{_Z}] AS scaled FROM ({_USABLE})"
+
+LABELED_SCALED_SQL = f"SELECT label, [{_Z}, island_index, sex_index] AS features FROM ({_INDEXED})"
+
+LABELED_RAW_SQL = (
+    f"SELECT sample_id, label, [island_index, {', '.join(f'CAST({m} AS DOUBLE)' for m in _M)}, sex_index] AS features "
+    f"FROM ({_INDEXED})"
+)
+
+SPLIT_SIDES_SQL = (
+    "SELECT sample_id, CAST('0x' || substr(md5('12345:' || CAST(sample_id AS VARCHAR)), 1, 8) AS BIGINT) % 100 >= 80 "
+    "AS is_test FROM bird_measurements"
+)
