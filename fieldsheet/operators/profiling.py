@@ -43,14 +43,44 @@ def distinct_count(df: DataFrame, column: str) -> DataFrame:
     return df.agg(_distinct_with_null(col_ref(column)).alias("n_distinct"))
 
 
+def _union_all(parts: list[DataFrame]) -> DataFrame:
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return out
+
+
+def column_value_counts(df: DataFrame, name: str) -> DataFrame:
+    """Rows per stored value of one column, typed: ``(v, n)``; NULL is a group."""
+    return df.groupBy(col_ref(name).alias("v")).agg(F.count(F.lit(1)).alias("n"))
+
+
+def column_summaries(df: DataFrame, columns: Iterable[str]) -> DataFrame:
+    """Per column: ``column_name, n_rows, n_null, n_distinct`` (NULL counting as one).
+
+    Each column is its own branch: the scan reads that column alone, and the
+    value counts are partially aggregated before the shuffle, so a hot value costs
+    one row per task. The branches run as one job.
+    """
+    parts = []
+    for name in columns:
+        counts = column_value_counts(df, name)
+        parts.append(
+            counts.agg(
+                F.coalesce(F.sum("n"), F.lit(0)).cast("bigint").alias("n_rows"),
+                F.coalesce(F.sum(F.when(F.col("v").isNull(), F.col("n"))), F.lit(0)).cast("bigint").alias("n_null"),
+                F.count(F.lit(1)).alias("n_distinct"),
+            ).select(F.lit(name).alias("column_name"), "n_rows", "n_null", "n_distinct")
+        )
+    return _union_all(parts)
+
+
 def cardinality_profile(df: DataFrame, columns: Iterable[str]) -> DataFrame:
     """Per column, exact distinct values (NULL counting as one), all in one job.
 
     Columns ``column_name``, ``n_distinct``. Sentinels are values like any other.
     """
-    columns = list(columns)
-    agg = df.agg(*[_distinct_with_null(col_ref(c)).alias(f"_{i}") for i, c in enumerate(columns)])
-    return struct_rows(agg, [{"column_name": F.lit(c), "n_distinct": F.col(f"_{i}")} for i, c in enumerate(columns)])
+    return column_summaries(df, columns).select("column_name", "n_distinct")
 
 
 def value_counts(df: DataFrame, column: str, value: str = "value", count: str = "n") -> DataFrame:
@@ -193,48 +223,51 @@ def marker_counts(
     return struct_rows(df.agg(*aggs), rows)
 
 
-def _text_forms(df: DataFrame, name: str) -> tuple[Column, Column]:
-    """An exact text key for a value and the text to show for it.
-
-    Timestamps are keyed to the microsecond and shown as 'yyyy-MM-dd HH:mm:ss' in
-    UTC whatever the session time zone.
-    """
-    c = col_ref(name)
+def _shown(df: DataFrame, name: str, value: Column) -> Column:
+    """A value as text; timestamps as 'yyyy-MM-dd HH:mm:ss' in UTC whatever the session time zone."""
     dtype = df.schema[name].dataType
     if isinstance(dtype, T.StringType):
-        return c, c
-    if isinstance(dtype, (T.TimestampType, T.TimestampNTZType)):
-        if isinstance(dtype, T.TimestampType):
-            tz = df.sparkSession.conf.get("spark.sql.session.timeZone")
-            c = F.to_utc_timestamp(c, tz) if tz not in ("UTC", "Etc/UTC", "Z", "+00:00") else c
-        return F.date_format(c, "yyyy-MM-dd HH:mm:ss.SSSSSS"), F.date_format(c, "yyyy-MM-dd HH:mm:ss")
-    t = c.cast("string")
-    return t, t
+        return value
+    if isinstance(dtype, T.TimestampType):
+        tz = df.sparkSession.conf.get("spark.sql.session.timeZone")
+        utc = value if tz in ("UTC", "Etc/UTC", "Z", "+00:00") else F.to_utc_timestamp(value, tz)
+        return F.date_format(utc, "yyyy-MM-dd HH:mm:ss")
+    if isinstance(dtype, T.TimestampNTZType):
+        return F.date_format(value, "yyyy-MM-dd HH:mm:ss")
+    return value.cast("string")
 
 
 def full_column_profile(df: DataFrame) -> DataFrame:
-    """One-pass profile of every column.
+    """One-job profile of every column.
 
     ``n_rows``, ``n_null``, ``n_empty`` (rows exactly ''; 0 for non-text columns),
     ``n_distinct`` (NULL counting as one), ``top_value`` (most frequent non-NULL
-    value as text, ties to the smallest text) and ``top_n``. Every column is stacked
-    into ``(column_name, key)`` cells and counted once; the per-column answers are a
-    second, partial-aggregated pass over those counts.
+    value as text, ties to the smallest text) and ``top_n``. Every answer for a
+    column is read from that column's value counts, one branch per column.
     """
-    cells = []
+    parts = []
     for name in df.columns:
-        key, shown = _text_forms(df, name)
-        cells.append(F.struct(F.lit(name).alias("column_name"), key.alias("key"), shown.alias("shown")))
-    stacked = df.select(F.explode(F.array(*cells)).alias("cell")).select("cell.*")
-    counts = stacked.groupBy("column_name", "key").agg(F.count(F.lit(1)).alias("n"), F.min("shown").alias("shown"))
-    top = F.min(F.when(F.col("key").isNotNull(), F.struct((-F.col("n")).alias("neg_n"), F.col("shown"))))
-    return counts.groupBy("column_name").agg(
-        F.sum("n").alias("n_rows"),
-        F.coalesce(F.sum(F.when(F.col("key").isNull(), F.col("n"))), F.lit(0)).cast("bigint").alias("n_null"),
-        F.coalesce(F.sum(F.when(F.col("key") == "", F.col("n"))), F.lit(0)).cast("bigint").alias("n_empty"),
-        F.count(F.lit(1)).alias("n_distinct"),
-        top.alias("top"),
-    ).select(
-        "column_name", "n_rows", "n_null", "n_empty", "n_distinct",
-        F.col("top.shown").alias("top_value"), (-F.col("top.neg_n")).alias("top_n"),
-    )
+        counts = column_value_counts(df, name)
+        is_text = isinstance(df.schema[name].dataType, T.StringType)
+        empty = F.sum(F.when(F.col("v") == "", F.col("n"))) if is_text else F.lit(0)
+        top = F.min(
+            F.when(F.col("v").isNotNull(), F.struct((-F.col("n")).alias("neg_n"), _shown(df, name, F.col("v")).alias("shown")))
+        )
+        parts.append(
+            counts.agg(
+                F.coalesce(F.sum("n"), F.lit(0)).cast("bigint").alias("n_rows"),
+                F.coalesce(F.sum(F.when(F.col("v").isNull(), F.col("n"))), F.lit(0)).cast("bigint").alias("n_null"),
+                F.coalesce(empty, F.lit(0)).cast("bigint").alias("n_empty"),
+                F.count(F.lit(1)).alias("n_distinct"),
+                top.alias("top"),
+            ).select(
+                F.lit(name).alias("column_name"),
+                "n_rows",
+                "n_null",
+                "n_empty",
+                "n_distinct",
+                F.col("top.shown").alias("top_value"),
+                (-F.col("top.neg_n")).alias("top_n"),
+            )
+        )
+    return _union_all(parts)

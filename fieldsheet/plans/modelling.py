@@ -82,22 +82,40 @@ def _measurement_vectors(data: SpeciesData) -> DataFrame:
     return features.assemble(indexed, MEASUREMENT_COLUMNS, "measurements")
 
 
-def _split(labeled: DataFrame) -> tuple[DataFrame, DataFrame]:
-    return splitting.keyed_split(labeled, "sample_id", SPLIT_SEED, TEST_FRACTION)
+# Training rows per task: each optimiser pass is one job over the checkpointed rows,
+# so tasks should be large enough that per-task overhead stays small.
+ROWS_PER_TASK = 2_000_000
 
 
-def _checkpointed(df: DataFrame) -> DataFrame:
+def _checkpointed(df: DataFrame, expected_rows: int | None = None) -> DataFrame:
+    """Materialise ``df`` in the shared checkpoint folder.
+
+    With ``expected_rows`` the rows are first spread over one partition per
+    ``ROWS_PER_TASK`` rows, so the optimiser's passes use the whole cluster on
+    large tables and do not pay for many tiny tasks on small ones.
+    """
     checkpoint_root(df.sparkSession)
+    if expected_rows is not None:
+        df = df.repartition(max(1, -(-expected_rows // ROWS_PER_TASK)))
     return df.checkpoint(eager=True)
 
 
 @dataclass(frozen=True)
 class TrainedClassifier:
+    """A fitted scaler and classifier with the split rows they were fitted and tested on."""
+
     data: SpeciesData
-    train: DataFrame
-    test: DataFrame
+    labeled: DataFrame
     model: PipelineModel
 
+    @property
+    def train(self) -> DataFrame:
+        return self.labeled.filter(~F.col("is_test")).drop("is_test")
+
+    @property
+    def test(self) -> DataFrame:
+        return self.labeled.filter(F.col("is_test")).drop("is_test")
+
     @property
     def logistic(self):
         return self.model.stages[-1]
@@ -107,13 +125,19 @@ class TrainedClassifier:
         return self.model.stages[0]
 
 
+def split_labeled(data: SpeciesData) -> DataFrame:
+    """The unscaled training table with each row's side of the split, checkpointed."""
+    flag = splitting.is_test_row("sample_id", SPLIT_SEED, TEST_FRACTION)
+    return _checkpointed(labeled_raw_rows(data).withColumn("is_test", flag), data.cast.count())
+
+
 def train_classifier(raw: DataFrame) -> TrainedClassifier:
     """Clean, index, split, then fit scaler and classifier on the training rows."""
     data = prepare(raw)
-    train, test = _split(labeled_raw_rows(data))
-    train = _checkpointed(train)
-    model = classification.fit_scaled_classifier(train)
-    return TrainedClassifier(data, train, test, model)
+    labeled = split_labeled(data)
+    trained = TrainedClassifier(data, labeled, None)
+    model = classification.fit_scaled_classifier(trained.train)
+    return TrainedClassifier(data, labeled, model)
 
 
 def _raw(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -195,7 +219,8 @@ def unkeyed_random_split(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def logistic_coefficients(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Logistic regression fitted on the scaled training table of all usable rows."""
-    labeled = _checkpointed(_labeled_scaled(prepare(_raw(spark, tables_dir))))
+    data = prepare(_raw(spark, tables_dir))
+    labeled = _checkpointed(_labeled_scaled(data), data.cast.count())
     return classification.coefficient_table(spark, classification.fit_logistic(labeled))
 
 
@@ -237,28 +262,21 @@ def held_out_weighted_precision(spark: SparkSession, tables_dir: str) -> DataFra
 
 def unscaled_logistic_coefficients(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Logistic regression fitted on the unscaled six slots of the training rows."""
-    data = prepare(_raw(spark, tables_dir))
-    train, _ = _split(labeled_raw_rows(data))
-    model = classification.fit_logistic(_checkpointed(train))
+    labeled = split_labeled(prepare(_raw(spark, tables_dir)))
+    model = classification.fit_logistic(labeled.filter(~F.col("is_test")))
     return classification.coefficient_table(spark, model)
 
 
 def species_classifier_evaluation(spark: SparkSession, tables_dir: str) -> DataFrame:
     """One row: training, test and set-aside row counts, and held-out weighted precision."""
-    trained = train_classifier(_raw(spark, tables_dir))
-    usable = F.lit(True)
-    for c in CATEGORY_COLUMNS + MEASUREMENT_COLUMNS:
-        usable = usable & F.col(c).isNotNull()
-    test = splitting.is_test_row("sample_id", SPLIT_SEED, TEST_FRACTION)
-    counts = trained.data.cleaned.agg(
-        F.count_if(usable & ~test).alias("n_train"),
-        F.count_if(usable & test).alias("n_test"),
-        F.count_if(~usable).alias("n_set_aside"),
-    ).first()
+    raw = _raw(spark, tables_dir)
+    trained = train_classifier(raw)
+    sides = trained.labeled.agg(F.count_if(~F.col("is_test")).alias("train"), F.count_if("is_test").alias("test")).first()
+    n_rows = raw.count()
     pairs = evaluation.prediction_label_pairs(_scored_test(trained))
     precision = evaluation.weighted_precision(pairs).first()["weighted_precision"]
     return spark.createDataFrame(
-        [(counts["n_train"], counts["n_test"], counts["n_set_aside"], precision)],
+        [(sides["train"], sides["test"], n_rows - sides["train"] - sides["test"], precision)],
         "n_train bigint, n_test bigint, n_set_aside bigint, weighted_precision double",
     )
 
