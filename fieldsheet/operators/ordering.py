@@ -1,9 +1,10 @@
 """Ordered results: positions after a global sort, previews and top rows.
 
 A global position (1, 2, 3, ...) is computed without gathering the table into one
-task: Spark range-partitions and sorts the rows, the sorted rows are checkpointed
-so that every later read sees the same order, each partition's row count gives its
-starting offset, and the offsets (one row per partition, a bound known in advance)
+task: Spark range-partitions and sorts the rows, each row is tagged with its partition
+and its place in it, the tagged rows are written once to the checkpoint folder so
+every later read sees the same tags, each partition's row count gives its starting
+offset, and the offsets (one row per partition, a bound known in advance)
 are broadcast back.
 """
 
@@ -12,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from fieldsheet.session import checkpoint_root
+from fieldsheet.session import materialize
 
 _ROW_BITS = 33  # monotonically_increasing_id keeps the row number in the lower 33 bits
 
@@ -23,8 +24,7 @@ def with_positions(df: DataFrame, order: list[Column], position: str = "position
     ``order`` must be a total order (break ties explicitly) for positions to be
     reproducible.
     """
-    checkpoint_root(df.sparkSession)
-    tagged = df.orderBy(*order).withColumn("_rid", F.monotonically_increasing_id()).checkpoint(eager=True)
+    tagged = materialize(df.orderBy(*order).withColumn("_rid", F.monotonically_increasing_id()), "ordered-rows")
     part = F.shiftright(F.col("_rid"), _ROW_BITS)
     sizes = tagged.groupBy(part.alias("_part")).agg(F.count(F.lit(1)).alias("_n"))
     offsets = sizes.select(

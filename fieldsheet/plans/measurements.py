@@ -63,45 +63,13 @@ class MeasurementRepair:
 def fit_measurement_repair(cast: DataFrame) -> MeasurementRepair:
     """Fit the mean fills and the category modes over all rows of a cast table.
 
-    One scan feeds a grouping-sets aggregate: the empty grouping set gives the
-    column means, and one grouping set per category column gives that column's
-    value counts, which a second small aggregate reduces to the modes.
+    Two aggregates: the means read only the measurement columns and the modes only
+    the category columns, so on a columnar table the two scans together read each
+    column once.
     """
-    n_cat = len(CATEGORY_COLUMNS)
-    mean_aggs = []
-    for m in MEASUREMENT_COLUMNS:
-        v = F.col(m)
-        mean_aggs.append(F.round(F.avg(F.when(~F.isnan(v), v).cast("double")), MEAN_SCALE).cast("float").alias(m))
-    grouped = cast.groupingSets([[]] + [[c] for c in CATEGORY_COLUMNS], *CATEGORY_COLUMNS).agg(
-        F.count(F.lit(1)).alias("n"), *mean_aggs, F.grouping_id().alias("gid")
-    )
-    everything = (1 << n_cat) - 1
-    # One row per (column, stored value) from the per-column grouping sets.
-    per_value = None
-    for i, c in enumerate(CATEGORY_COLUMNS):
-        gid = everything ^ (1 << (n_cat - 1 - i))
-        part = grouped.filter(F.col("gid") == gid).select(
-            F.lit(c).alias("column_name"), F.col(c).alias("value"), "n"
-        )
-        per_value = part if per_value is None else per_value.unionByName(part)
-    valid = per_value.filter(F.col("value").isNotNull() & ~F.col("value").isin(list(CATEGORY_SENTINELS)))
-    best = F.min(F.struct((-F.col("n")).alias("neg_n"), F.col("value")))
-    no_means = [F.lit(None).cast("float").alias(m) for m in MEASUREMENT_COLUMNS]
-    modes_rows = valid.groupBy("column_name").agg(best.alias("b")).select(
-        "column_name", F.col("b.value").alias("mode"), *no_means
-    )
-    means_row = grouped.filter(F.col("gid") == everything).select(
-        F.lit(None).cast("string").alias("column_name"), F.lit(None).cast("string").alias("mode"), *MEASUREMENT_COLUMNS
-    )
-    modes, means = {}, {}
-    for r in modes_rows.unionByName(means_row).collect():
-        if r["column_name"] is None:
-            means = {m: r[m] for m in MEASUREMENT_COLUMNS}
-        else:
-            modes[r["column_name"]] = r["mode"]
     return MeasurementRepair(
-        MeanFill({m: means.get(m) for m in MEASUREMENT_COLUMNS}),
-        ModeRepair({c: modes.get(c) for c in CATEGORY_COLUMNS}, CATEGORY_SENTINELS),
+        fit_mean_fill(cast, MEASUREMENT_COLUMNS, scale=MEAN_SCALE),
+        fit_mode_repair(cast, CATEGORY_COLUMNS, CATEGORY_SENTINELS),
     )
 
 

@@ -5,9 +5,9 @@ all present. Category dictionaries are learnt on usable rows; rows are split 80/
 by a hash of their sample number, so copies of a sample stay on one side and the
 split does not depend on partitioning. The classifier is a scaler feeding
 multinomial logistic regression, fitted on training rows only. The training rows
-are checkpointed to the shared checkpoint folder before fitting, which cuts the
-lineage of the cleaning steps: the optimiser's many passes and any lost executor
-re-read the checkpoint instead of recomputing the repair.
+are written once as a table in the shared checkpoint folder before fitting, which
+cuts the lineage of the cleaning steps: the optimiser's many passes, the test rows
+and any lost executor read that table instead of recomputing the repair.
 """
 
 from __future__ import annotations
@@ -29,7 +29,7 @@ from fieldsheet.plans.measurements import (
     cast_measurements,
     fit_measurement_repair,
 )
-from fieldsheet.session import checkpoint_root, scratch_path
+from fieldsheet.session import materialize, scratch_path
 from fieldsheet.sources.tables import MEASUREMENTS, read_table
 
 SPLIT_SEED = 12345
@@ -82,24 +82,6 @@ def _measurement_vectors(data: SpeciesData) -> DataFrame:
     return features.assemble(indexed, MEASUREMENT_COLUMNS, "measurements")
 
 
-# Training rows per task: each optimiser pass is one job over the checkpointed rows,
-# so tasks should be large enough that per-task overhead stays small.
-ROWS_PER_TASK = 2_000_000
-
-
-def _checkpointed(df: DataFrame, expected_rows: int | None = None) -> DataFrame:
-    """Materialise ``df`` in the shared checkpoint folder.
-
-    With ``expected_rows`` the rows are first spread over one partition per
-    ``ROWS_PER_TASK`` rows, so the optimiser's passes use the whole cluster on
-    large tables and do not pay for many tiny tasks on small ones.
-    """
-    checkpoint_root(df.sparkSession)
-    if expected_rows is not None:
-        df = df.repartition(max(1, -(-expected_rows // ROWS_PER_TASK)))
-    return df.checkpoint(eager=True)
-
-
 @dataclass(frozen=True)
 class TrainedClassifier:
     """A fitted scaler and classifier with the split rows they were fitted and tested on."""
@@ -128,7 +110,7 @@ class TrainedClassifier:
 def split_labeled(data: SpeciesData) -> DataFrame:
     """The unscaled training table with each row's side of the split, checkpointed."""
     flag = splitting.is_test_row("sample_id", SPLIT_SEED, TEST_FRACTION)
-    return _checkpointed(labeled_raw_rows(data).withColumn("is_test", flag), data.cast.count())
+    return materialize(labeled_raw_rows(data).withColumn("is_test", flag), "split-training-rows")
 
 
 def train_classifier(raw: DataFrame) -> TrainedClassifier:
@@ -220,7 +202,7 @@ def unkeyed_random_split(spark: SparkSession, tables_dir: str) -> DataFrame:
 def logistic_coefficients(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Logistic regression fitted on the scaled training table of all usable rows."""
     data = prepare(_raw(spark, tables_dir))
-    labeled = _checkpointed(_labeled_scaled(data), data.cast.count())
+    labeled = materialize(_labeled_scaled(data), "scaled-training-rows")
     return classification.coefficient_table(spark, classification.fit_logistic(labeled))
 
 
