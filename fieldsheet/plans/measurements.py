@@ -283,6 +283,31 @@ def approx_top_islands(spark: SparkSession, tables_dir: str) -> DataFrame:
     return approximate.approx_top_values(_raw(spark, tables_dir), "island", 10)
 
 
+def measurement_column_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One-job profile of every raw sheet column: missing, empty, distinct, most frequent."""
+    return profiling.full_column_profile(_raw(spark, tables_dir))
+
+
+def repeat_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How much of the sheets is repeated: exact copies of rows, and samples sent again.
+
+    One row: ``n_rows``; ``n_distinct_rows``; ``n_repeated_rows`` (rows that are an
+    exact copy of an earlier row); ``n_samples`` (distinct sample_id);
+    ``n_resent_samples`` (sample_ids with more than one distinct row). Rows are
+    first counted per distinct row, map-side, so copies never reach one task.
+    """
+    raw = _raw(spark, tables_dir)
+    rows = raw.groupBy(*[F.col(f"`{c}`") for c in raw.columns]).agg(F.count(F.lit(1)).alias("copies"))
+    per_sample = rows.groupBy("sample_id").agg(F.count(F.lit(1)).alias("versions"), F.sum("copies").alias("rows"))
+    return per_sample.agg(
+        F.coalesce(F.sum("rows"), F.lit(0)).cast("bigint").alias("n_rows"),
+        F.coalesce(F.sum("versions"), F.lit(0)).cast("bigint").alias("n_distinct_rows"),
+        (F.coalesce(F.sum("rows"), F.lit(0)) - F.coalesce(F.sum("versions"), F.lit(0))).cast("bigint").alias("n_repeated_rows"),
+        F.count(F.lit(1)).alias("n_samples"),
+        F.count_if(F.col("versions") > 1).alias("n_resent_samples"),
+    )
+
+
 # ---------------------------------------------------------------- reference SQL (DuckDB)
 
 MEASUREMENT_CLEANING_SQL = _q.CLEANED_MEASUREMENTS
@@ -425,3 +450,31 @@ MEASUREMENT_PROFILE_REPORT_SQL = (
         ]
     )
 )
+
+REPEAT_AUDIT_SQL = (
+    "WITH r AS (SELECT *, count(*) AS copies FROM bird_measurements GROUP BY ALL), "
+    "s AS (SELECT sample_id, count(*) AS versions, sum(copies) AS rows FROM r GROUP BY sample_id) "
+    "SELECT CAST(sum(rows) AS BIGINT) AS n_rows, CAST(sum(versions) AS BIGINT) AS n_distinct_rows, "
+    "CAST(sum(rows) - sum(versions) AS BIGINT) AS n_repeated_rows, count(*) AS n_samples, "
+    "count(*) FILTER (WHERE versions > 1) AS n_resent_samples FROM s"
+)
+
+_SHEET_COLUMNS = [
+    ("sample_id", "num", "CAST(sample_id AS VARCHAR)"), ("species", "text", "species"), ("island", "text", "island"),
+    ("culmen_length_mm", "text", "culmen_length_mm"), ("culmen_depth_mm", "text", "culmen_depth_mm"),
+    ("flipper_length_mm", "text", "flipper_length_mm"), ("body_mass_g", "text", "body_mass_g"), ("sex", "text", "sex"),
+    ("observed_at", "ts", "strftime(observed_at AT TIME ZONE 'UTC', '%Y-%m-%d %H:%M:%S')"),
+    ("loaded_at", "ts", "strftime(loaded_at AT TIME ZONE 'UTC', '%Y-%m-%d %H:%M:%S')"),
+    ("observer", "text", "observer"), ("remarks", "text", "remarks"),
+]
+
+MEASUREMENT_COLUMN_PROFILE_SQL = " UNION ALL ".join(
+    f"SELECT '{c}' AS column_name, count(*) AS n_rows, count(*) FILTER (WHERE {c} IS NULL) AS n_null, "
+    + (f"count(*) FILTER (WHERE {c} = '')" if t == "text" else "CAST(0 AS BIGINT)")
+    + f" AS n_empty, (SELECT count(*) FROM (SELECT DISTINCT {c} FROM bird_measurements)) AS n_distinct, "
+    + f"(SELECT v FROM (SELECT min({r}) AS v, count(*) AS k FROM bird_measurements WHERE {c} IS NOT NULL GROUP BY {c}) "
+    + "ORDER BY k DESC, v LIMIT 1) AS top_value, "
+    + f"(SELECT count(*) AS k FROM bird_measurements WHERE {c} IS NOT NULL GROUP BY {c} ORDER BY k DESC LIMIT 1) AS top_n "
+    + "FROM bird_measurements"
+    for c, t, r in _SHEET_COLUMNS
+)

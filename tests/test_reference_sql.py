@@ -54,6 +54,8 @@ CASES = [
     (manifest.manifest_profile, manifest.MANIFEST_PROFILE_SQL),
     (manifest.manifest_summary, manifest.MANIFEST_SUMMARY_SQL),
     (measurements.repaired_describe_summary, measurements.REPAIRED_DESCRIBE_SUMMARY_SQL),
+    (measurements.measurement_column_profile, measurements.MEASUREMENT_COLUMN_PROFILE_SQL),
+    (measurements.repeat_audit, measurements.REPEAT_AUDIT_SQL),
 ]
 
 
