@@ -44,9 +44,9 @@ def exploration_report(raw: DataFrame) -> DataFrame:
     """Class values, family-size cardinality, survival counts and under-20 cohorts.
 
     Rows ``(section, item, label, n)``. One scan of the manifest feeds a
-    grouping-sets aggregate (by survived, by pclass, by parents_children); every
-    section is read from that small result, and Spark reuses its shuffle for all
-    of them.
+    grouping-sets aggregate (by survived, by pclass, by parents_children). Each of
+    its rows says which report rows it contributes to, and a second, tiny
+    aggregate adds the contributions up, so the whole report costs one scan.
     """
     under = (parse_int(F.col("age")) < AGE_BOUND).cast("int")
     grouped = raw.groupingSets(
@@ -57,41 +57,28 @@ def exploration_report(raw: DataFrame) -> DataFrame:
         F.grouping_id().alias("gid"),
     )
     # grouping_id bits, highest first: survived, pclass, parents_children (1 = rolled up).
-    by_survived, by_pclass, by_family = grouped.filter("gid = 3"), grouped.filter("gid = 5"), grouped.filter("gid = 6")
-    null_s, null_n = F.lit(None).cast("string"), F.lit(None).cast("bigint")
-    sections = [
-        by_pclass.select(F.lit("pclass_value").alias("section"), F.col("pclass").alias("item"), null_s.alias("label"), null_n.alias("n")),
-        by_family.agg(F.count(F.lit(1)).alias("n")).select(
-            F.lit("parents_children_distinct").alias("section"), null_s.alias("item"), null_s.alias("label"), "n"
-        ),
-        by_survived.select(
-            F.lit("survival").alias("section"),
-            F.col("survived").alias("item"),
-            recode_zero("survived", DIED, SURVIVED).alias("label"),
-            "n",
-        ),
-        by_survived.filter("n_under > 0").select(
-            F.lit("under_20_by_survived").alias("section"),
-            F.col("survived").alias("item"),
-            null_s.alias("label"),
-            F.col("n_under").alias("n"),
-        ),
-        by_survived.agg(
-            F.coalesce(F.sum(F.when(F.col("survived") == "1", F.col("n_under"))), F.lit(0)).cast("bigint").alias("s"),
-            F.coalesce(F.sum(F.when(F.col("survived") == "0", F.col("n_under"))), F.lit(0)).cast("bigint").alias("d"),
-        ).select(
-            F.inline(
-                F.array(
-                    F.struct(F.lit("survivors_under_20").alias("section"), null_s.alias("item"), null_s.alias("label"), F.col("s").alias("n")),
-                    F.struct(F.lit("deaths_under_20").alias("section"), null_s.alias("item"), null_s.alias("label"), F.col("d").alias("n")),
-                )
+    by_survived, by_pclass, by_family = F.col("gid") == 3, F.col("gid") == 5, F.col("gid") == 6
+    none_s, none_n = F.lit(None).cast("string"), F.lit(None).cast("bigint")
+
+    def row(section, item, label, n, when):
+        return F.struct(
+            F.lit(section).alias("section"), item.alias("item"), label.alias("label"), n.alias("n"), when.alias("keep")
+        )
+
+    code = F.col("survived")
+    contributions = grouped.select(
+        F.inline(
+            F.array(
+                row("pclass_value", F.col("pclass"), none_s, none_n, by_pclass),
+                row("parents_children_distinct", none_s, none_s, F.lit(1).cast("bigint"), by_family),
+                row("survival", code, recode_zero(code, DIED, SURVIVED), F.col("n"), by_survived),
+                row("under_20_by_survived", code, none_s, F.col("n_under"), by_survived & (F.col("n_under") > 0)),
+                row("survivors_under_20", none_s, none_s, F.when(code == "1", F.col("n_under")).otherwise(0), by_survived),
+                row("deaths_under_20", none_s, none_s, F.when(code == "0", F.col("n_under")).otherwise(0), by_survived),
             )
-        ),
-    ]
-    out = sections[0]
-    for s in sections[1:]:
-        out = out.unionByName(s)
-    return out
+        )
+    ).filter("keep")
+    return contributions.groupBy("section", "item", "label").agg(F.sum("n").cast("bigint").alias("n"))
 
 
 def exploration_run(raw: DataFrame) -> ExplorationRun:
@@ -194,7 +181,7 @@ def approx_name_count(spark: SparkSession, tables_dir: str) -> DataFrame:
     return approximate.approx_distinct_count(_raw(spark, tables_dir), "name")
 
 
-# ---------------------------------------------------------------- reference SQL (DuckDB)
+# ---------------------------------------------------------------- the same results in DuckDB SQL (tests compare)
 
 _AGE = _q.int_of("age")
 

@@ -308,7 +308,7 @@ def repeat_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
-# ---------------------------------------------------------------- reference SQL (DuckDB)
+# ---------------------------------------------------------------- the same results in DuckDB SQL (tests compare)
 
 MEASUREMENT_CLEANING_SQL = _q.CLEANED_MEASUREMENTS
 

@@ -296,7 +296,7 @@ def unlabeled_species_predictions(spark: SparkSession, tables_dir: str) -> DataF
     return write_unlabeled_predictions(spark, tables_dir, scratch_path(spark, "unlabeled-predictions"))
 
 
-# ---------------------------------------------------------------- reference SQL (DuckDB)
+# ---------------------------------------------------------------- the same results in DuckDB SQL (tests compare)
 
 _M = MEASUREMENT_COLUMNS
 _USABLE = (

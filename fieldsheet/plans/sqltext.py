@@ -1,4 +1,4 @@
-"""DuckDB text for the reference SQL that tests compare the jobs with.
+"""DuckDB SQL pieces that state what the jobs return; tests compare the jobs with it.
 
 The same casting rules as ``fieldsheet.functions.casting``, written for DuckDB.
 """

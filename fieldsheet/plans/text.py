@@ -69,7 +69,7 @@ def lines_with_pair(spark: SparkSession, tables_dir: str) -> DataFrame:
     return filter_contains(table_lines(spark, tables_dir), PAIR_NEEDLE)
 
 
-# ---------------------------------------------------------------- reference SQL (DuckDB)
+# ---------------------------------------------------------------- the same results in DuckDB SQL (tests compare)
 
 # Lines of every body: split at CR LF, lone CR or LF after dropping one final break.
 LINES_SQL = (

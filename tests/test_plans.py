@@ -32,7 +32,10 @@ def test_filter_on_text_is_pushed_down(spark, sf_dir):
 
 
 def test_exploration_report_scans_the_manifest_once(spark, sf_dir):
-    df = manifest.passenger_exploration(spark, sf_dir)
-    df.collect()
-    plan = df._jdf.queryExecution().executedPlan().toString()
-    assert plan.count("FileScan parquet") == 1 or "ReusedExchange" in plan
+    assert _plan(manifest.passenger_exploration(spark, sf_dir)).count("FileScan parquet") == 1
+
+
+def test_line_counts_read_the_bodies_once_and_shuffle_one_row_per_task(spark, sf_dir):
+    plan = _plan(text.text_line_counts(spark, sf_dir))
+    assert plan.count("FileScan parquet") == 1
+    assert plan.count("Exchange SinglePartition") == 1

@@ -1,4 +1,4 @@
-"""Every job with reference SQL returns the same rows as DuckDB over the same tables."""
+"""Every job stated in DuckDB SQL returns the same rows as that SQL over the same tables."""
 
 from __future__ import annotations
 
@@ -60,10 +60,10 @@ CASES = [
 
 
 @pytest.mark.parametrize("job,sql", CASES, ids=[f.__name__ for f, _ in CASES])
-def test_matches_reference_sql(spark, sf_dir, job, sql):
+def test_matches_duckdb_sql(spark, sf_dir, job, sql):
     assert_same_rows(job(spark, sf_dir), sql, sf_dir)
 
 
 @pytest.mark.parametrize("job,sql", CASES, ids=[f.__name__ for f, _ in CASES])
-def test_matches_reference_sql_on_odd_rows(spark, odd_dir, job, sql):
+def test_matches_duckdb_sql_on_odd_rows(spark, odd_dir, job, sql):
     assert_same_rows(job(spark, odd_dir), sql, odd_dir)
