@@ -21,6 +21,12 @@ def filter_less_than(df: DataFrame, column: str, bound: int) -> DataFrame:
     return df.filter(parse_int(col_ref(column)) < bound)
 
 
+def filter_equals_and_less_than(df: DataFrame, code_column: str, code: str, bound_column: str, bound: int) -> DataFrame:
+    """Rows whose code column equals ``code`` exactly and whose bound column, read as
+    an integer, is below ``bound``; NULL never matches either side."""
+    return df.filter((col_ref(code_column) == F.lit(code)) & (parse_int(col_ref(bound_column)) < bound))
+
+
 def count_equals_and_less_than(
     df: DataFrame, code_column: str, codes: Iterable[str], bound_column: str, bound: int
 ) -> DataFrame:

@@ -44,3 +44,14 @@ def test_recode_zero_sends_null_and_junk_to_the_other_label(spark):
     df = _one_column(spark, ["0", "1", " 1", "", None, "0.5", "x"]).orderBy("i")
     got = [r[0] for r in df.select(recode_zero(F.col("v"), "died", "survived")).collect()]
     assert got == ["died", "survived", "survived", "survived", "survived", "died", "survived"]
+
+
+def test_equality_and_bound_filter_uses_exact_text_and_safe_ints(spark):
+    from fieldsheet.operators.filters import count_equals_and_less_than, filter_equals_and_less_than
+
+    # Made-up manifest rows: padded codes, fractional and junk ages.
+    rows = [("1", "19.75"), (" 1", "3"), ("1", "20"), ("0", "x"), ("0", "-2"), (None, "1"), ("1", None), ("", "5")]
+    df = spark.createDataFrame(rows, "survived string, age string")
+    assert filter_equals_and_less_than(df, "survived", "1", "age", 20).count() == 1
+    got = {r["code"]: r["n"] for r in count_equals_and_less_than(df, "survived", ["1", "0", "1"], "age", 20).collect()}
+    assert got == {"1": 1, "0": 1}

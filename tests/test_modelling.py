@@ -85,3 +85,19 @@ def test_unlabeled_scores_name_a_known_species(spark, sf_dir, trained):
     for r in rows:
         assert r["predicted_species"] in trained.data.species_labels
         assert 1.0 / k - 1e-12 <= r["probability"] <= 1.0
+
+
+def test_scaled_slots_have_mean_zero_and_unit_sample_deviation(spark, sf_dir):
+    scaled = modelling.scaled_measurements(spark, sf_dir)
+    stats = scaled.select(
+        *[F.avg(F.col("scaled")[i]).alias(f"m{i}") for i in range(4)],
+        *[F.stddev_samp(F.col("scaled")[i]).alias(f"s{i}") for i in range(4)],
+    ).first()
+    for i in range(4):
+        assert abs(stats[f"m{i}"]) < 1e-9
+        assert stats[f"s{i}"] == pytest.approx(1.0, rel=1e-9)
+
+
+def test_keyed_split_keeps_copies_of_a_sample_together(spark, sf_dir):
+    sides = modelling.split_sides(spark, sf_dir)
+    assert sides.groupBy("sample_id").agg(F.count_distinct("is_test").alias("k")).filter("k > 1").count() == 0

@@ -89,3 +89,23 @@ def test_marker_counts_tell_kinds_of_missing_apart(spark):
     df = spark.createDataFrame([(v,) for v in [None, "", " ", "\t ", "NA", ".", "na", "x"]], "c string")
     row = profiling.marker_counts(df, ["c"]).first()
     assert tuple(row)[1:] == (1, 1, 2, 1, 1)
+
+
+def test_empty_tables_give_zero_counts_and_null_statistics(spark):
+    empty = spark.createDataFrame([], "s string, x float, t timestamp")
+    summary = {r["column_name"]: r for r in profiling.describe_summary(empty, ["s", "x"]).collect()}
+    assert summary["s"]["n"] == 0 and summary["s"]["min_text"] is None
+    assert summary["x"]["n"] == 0 and summary["x"]["mean"] is None and summary["x"]["stddev"] is None
+    assert {r["n_null"] for r in profiling.null_counts(empty).collect()} == {0}
+    assert profiling.row_count(empty).first()["n"] == 0
+    rows = {r["column_name"]: tuple(r)[1:] for r in profiling.full_column_profile(empty).collect()}
+    assert rows == {"s": (0, 0, 0, 0, None, None), "x": (0, 0, 0, 0, None, None), "t": (0, 0, 0, 0, None, None)}
+    assert {r["n_distinct"] for r in profiling.cardinality_profile(empty, ["s", "x"]).collect()} == {0}
+
+
+def test_a_sentinel_can_be_the_profile_mode_but_not_the_repair_mode(spark):
+    from fieldsheet.operators.repair import fit_mode_repair
+
+    df = spark.createDataFrame([(v,) for v in ["NA", "NA", "NA", "x", "y", "y"]], "s string")
+    assert profiling.column_modes(df, ["s"]).first()["mode"] == "NA"
+    assert fit_mode_repair(df, ["s"]).modes == {"s": "y"}
