@@ -72,9 +72,13 @@ def test_fit_satisfies_the_moment_conditions(trained):
     x = np.array([r["x"] for r in rows])
     p = np.array([r["p"] for r in rows])
     onehot = np.eye(p.shape[1])[labels]
-    big = onehot.sum(axis=0) >= 50
-    np.testing.assert_allclose(p.sum(axis=0)[big], onehot.sum(axis=0)[big], rtol=1e-2)
-    np.testing.assert_allclose((p.T @ x)[big], (onehot.T @ x)[big], rtol=5e-2, atol=5.0)
+    counts = onehot.sum(axis=0)
+    # Classes of a handful of rows converge last; they are held to an absolute bound.
+    big = counts >= 10
+    np.testing.assert_allclose(p.sum(axis=0)[big], counts[big], rtol=1e-3)
+    np.testing.assert_allclose(p.sum(axis=0)[~big], counts[~big], atol=5e-3)
+    scale = onehot.T @ np.abs(x)
+    assert (np.abs(p.T @ x - onehot.T @ x)[big] <= 1e-3 * scale[big] + 1e-6).all()
 
 
 def test_unlabeled_scores_name_a_known_species(spark, sf_dir, trained):
