@@ -193,8 +193,12 @@ def split_sides(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def unkeyed_random_split(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The unscaled training table split 80/20 at random (seed 12345), with its side."""
-    labeled = labeled_raw(spark, tables_dir).drop("sample_id")
+    """The unscaled training table split 80/20 at random (seed 12345), with its side.
+
+    The table is written once first: both sides then read the same rows in the same
+    partitions, which keeps them disjoint and complete.
+    """
+    labeled = materialize(labeled_raw(spark, tables_dir).drop("sample_id"), "unkeyed-split-rows")
     train, test = splitting.random_split(labeled, (0.8, 0.2), SPLIT_SEED)
     return train.withColumn("is_test", F.lit(False)).unionByName(test.withColumn("is_test", F.lit(True)))
 
