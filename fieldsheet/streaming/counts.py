@@ -56,7 +56,7 @@ def stream_null_counts(
     schema: T.StructType,
     output: str,
     checkpoint: str,
-    files_per_batch: int = 1,
+    files_per_batch: int = 100,
     available_now: bool = True,
 ) -> StreamingQuery:
     """NULLs per column of the cast measurements as sheets arrive; late rows count too.
@@ -87,7 +87,7 @@ def stream_species_counts(
     schema: T.StructType,
     output: str,
     checkpoint: str,
-    files_per_batch: int = 1,
+    files_per_batch: int = 100,
     available_now: bool = True,
 ) -> StreamingQuery:
     """Rows per stored species value (NULL its own value) as sheets arrive.

@@ -16,7 +16,7 @@ def stream_unlabeled_scores(
     trained: TrainedClassifier,
     output: str,
     checkpoint: str,
-    files_per_batch: int = 1,
+    files_per_batch: int = 100,
     available_now: bool = True,
 ) -> StreamingQuery:
     """Predict the species of arriving rows whose species is missing; append to a table.

@@ -45,11 +45,11 @@ def test_null_and_species_counts_survive_a_restart(spark, tmp_path):
     schema = _sheets(spark, batch1).schema
     out_n, ck_n = str(tmp_path / "nulls"), str(tmp_path / "nulls-ck")
     out_s, ck_s = str(tmp_path / "species"), str(tmp_path / "species-ck")
-    stream_null_counts(spark, source, schema, out_n, ck_n).awaitTermination()
-    stream_species_counts(spark, source, schema, out_s, ck_s).awaitTermination()
+    stream_null_counts(spark, source, schema, out_n, ck_n, files_per_batch=1).awaitTermination()
+    stream_species_counts(spark, source, schema, out_s, ck_s, files_per_batch=1).awaitTermination()
     _sheets(spark, batch2).coalesce(1).write.mode("append").parquet(source)
-    stream_null_counts(spark, source, schema, out_n, ck_n).awaitTermination()
-    stream_species_counts(spark, source, schema, out_s, ck_s).awaitTermination()
+    stream_null_counts(spark, source, schema, out_n, ck_n, files_per_batch=1).awaitTermination()
+    stream_species_counts(spark, source, schema, out_s, ck_s, files_per_batch=1).awaitTermination()
     nulls = {r["column_name"]: r["n_null"] for r in latest_snapshot(spark, out_n).collect()}
     assert nulls == {
         "sample_id": 0, "species": 1, "island": 1, "culmen_length_mm": 1, "culmen_depth_mm": 2,
