@@ -15,8 +15,8 @@ from pyspark.sql import functions as F
 
 from fieldsheet.functions.casting import parse_float
 from fieldsheet.operators import approximate, profiling
-from fieldsheet.operators.ordering import frequency_positions
 from fieldsheet.operators.filters import null_or_empty_counts
+from fieldsheet.operators.ordering import frequency_positions
 from fieldsheet.operators.repair import (
     CATEGORY_SENTINELS,
     MeanFill,
@@ -26,8 +26,8 @@ from fieldsheet.operators.repair import (
     fit_mode_repair,
     replace_values,
 )
-from fieldsheet.plans import sqltext as _q
 from fieldsheet.operators.selection import cast_columns, drop_columns, rename_columns, select_columns
+from fieldsheet.plans import sqltext as _q
 from fieldsheet.sources.csv import read_csv_text
 from fieldsheet.sources.tables import MEASUREMENTS, read_table
 
@@ -35,7 +35,8 @@ MEASUREMENT_COLUMNS = ["culmen_length_mm", "culmen_depth_mm", "flipper_length_mm
 CATEGORY_COLUMNS = ["species", "island", "sex"]
 # Decimals kept of each fitted column mean before it fills that column's gaps.
 MEAN_SCALE = 3
-# Fixed fill values written on the original field sheets, one per measurement.
+# Fixed fill values, one per measurement: the column means of a 344-bird sample
+# (culmen length and depth in mm, flipper length in mm, body mass in g), to 3 decimals.
 SHEET_FILL_CONSTANTS = {
     "culmen_length_mm": 43.922,
     "culmen_depth_mm": 17.151,

@@ -108,7 +108,8 @@ class TrainedClassifier:
 
 
 def split_labeled(data: SpeciesData) -> DataFrame:
-    """The unscaled training table with each row's side of the split, checkpointed."""
+    """The unscaled training table with each row's side of the split, written once
+    as a table under the checkpoint folder."""
     flag = splitting.is_test_row("sample_id", SPLIT_SEED, TEST_FRACTION)
     return materialize(labeled_raw_rows(data).withColumn("is_test", flag), "split-training-rows")
 
@@ -117,8 +118,7 @@ def train_classifier(raw: DataFrame) -> TrainedClassifier:
     """Clean, index, split, then fit scaler and classifier on the training rows."""
     data = prepare(raw)
     labeled = split_labeled(data)
-    trained = TrainedClassifier(data, labeled, None)
-    model = classification.fit_scaled_classifier(trained.train)
+    model = classification.fit_scaled_classifier(labeled.filter(~F.col("is_test")).drop("is_test"))
     return TrainedClassifier(data, labeled, model)
 
 

@@ -2,10 +2,6 @@
 
 from __future__ import annotations
 
-import uuid
-
-from pyspark.sql import functions as F
-
 from fieldsheet.streaming.counts import stream_line_counts, stream_null_counts, stream_species_counts
 from fieldsheet.streaming.publish import latest_snapshot
 
