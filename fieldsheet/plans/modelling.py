@@ -55,10 +55,17 @@ class SpeciesData:
         return self.indexer.labels["species"]
 
 
-def usable_rows(cleaned: DataFrame) -> DataFrame:
-    """Cleaned rows with every category and measurement present."""
-    cond = reduce(lambda a, b: a & b, [F.col(c).isNotNull() for c in CATEGORY_COLUMNS + MEASUREMENT_COLUMNS])
-    return cleaned.filter(cond)
+def usable_rows(cleaned: DataFrame, repair: MeasurementRepair | None = None) -> DataFrame:
+    """Cleaned rows with every category and measurement present.
+
+    With the fitted ``repair``, a measurement that has a fill value cannot be NULL
+    after cleaning, so only the other columns are tested. This keeps the parsing
+    of the measurement text out of the filter, which Spark pushes below the
+    cleaning projection and would otherwise evaluate there a second time.
+    """
+    filled = {c for c, v in repair.means.values.items() if v is not None} if repair else set()
+    checked = CATEGORY_COLUMNS + [c for c in MEASUREMENT_COLUMNS if c not in filled]
+    return cleaned.filter(reduce(lambda a, b: a & b, [F.col(c).isNotNull() for c in checked]))
 
 
 def prepare(raw: DataFrame) -> SpeciesData:
@@ -66,7 +73,7 @@ def prepare(raw: DataFrame) -> SpeciesData:
     cast = cast_measurements(raw)
     repair = fit_measurement_repair(cast)
     cleaned = repair.transform(cast)
-    usable = usable_rows(cleaned)
+    usable = usable_rows(cleaned, repair)
     indexer = features.fit_category_index(usable, CATEGORY_COLUMNS, output_cols=INDEX_COLUMNS)
     return SpeciesData(cast, repair, cleaned, usable, indexer)
 
