@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
 from pyspark.ml.feature import StandardScaler
@@ -24,8 +26,33 @@ def logistic_regression(features: str = "features", label: str = "label") -> Log
     return LogisticRegression(featuresCol=features, labelCol=label, maxIter=MAX_ITER, tol=TOLERANCE)
 
 
+log = logging.getLogger(__name__)
+
+
+def stopped_early(model: LogisticRegressionModel, window: int = 5, progress: float = 1e-6) -> bool:
+    """True when the optimiser stopped before its iteration limit while it was still
+    making progress: one of its last ``window`` steps lowered the loss by more than
+    ``progress`` (relative). That is a failed line search, typically caused by
+    extreme feature values, not convergence."""
+    if not model.hasSummary or model.summary.totalIterations >= model.getMaxIter():
+        return False
+    history = model.summary.objectiveHistory[-(window + 1):]
+    return any((a - b) > progress * max(abs(b), 1.0) for a, b in zip(history, history[1:]))
+
+
+def _checked(model: LogisticRegressionModel) -> LogisticRegressionModel:
+    if stopped_early(model):
+        log.warning(
+            "logistic regression stopped after %d iterations before converging (loss %.6g); "
+            "look for extreme feature values",
+            model.summary.totalIterations,
+            model.summary.objectiveHistory[-1],
+        )
+    return model
+
+
 def fit_logistic(df: DataFrame, features: str = "features", label: str = "label") -> LogisticRegressionModel:
-    return logistic_regression(features, label).fit(df)
+    return _checked(logistic_regression(features, label).fit(df))
 
 
 def scaled_classifier(features: str = "features", label: str = "label", scaled: str = "scaled_features") -> Pipeline:
@@ -35,7 +62,9 @@ def scaled_classifier(features: str = "features", label: str = "label", scaled:
 
 
 def fit_scaled_classifier(df: DataFrame, features: str = "features", label: str = "label") -> PipelineModel:
-    return scaled_classifier(features, label).fit(df)
+    model = scaled_classifier(features, label).fit(df)
+    _checked(model.stages[-1])
+    return model
 
 
 def coefficient_rows(model: LogisticRegressionModel) -> list[tuple[float, int, float]]:

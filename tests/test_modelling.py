@@ -105,3 +105,9 @@ def test_scaled_slots_have_mean_zero_and_unit_sample_deviation(spark, sf_dir):
 def test_keyed_split_keeps_copies_of_a_sample_together(spark, sf_dir):
     sides = modelling.split_sides(spark, sf_dir)
     assert sides.groupBy("sample_id").agg(F.count_distinct("is_test").alias("k")).filter("k > 1").count() == 0
+
+
+def test_converged_fit_is_not_reported_as_stopped_early(trained):
+    from fieldsheet.operators.classification import stopped_early
+
+    assert not stopped_early(trained.logistic)
