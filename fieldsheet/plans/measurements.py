@@ -144,16 +144,26 @@ def measurement_profile_report(spark: SparkSession, tables_dir: str) -> DataFram
     'column' carry ``n_null``, ``n_distinct`` and the row count ``n``.
     """
     cast = cast_measurements(_raw(spark, tables_dir))
-    values = profiling.long_value_counts(cast, CATEGORY_COLUMNS).select(
+    counts = profiling.long_value_counts(cast, CATEGORY_COLUMNS)
+    no_count = F.lit(None).cast("bigint")
+    values = counts.select(
         "column_name",
         F.lit("value").alias("kind"),
         "value",
         F.col("value").isNull().alias("is_null"),
         "n",
-        F.lit(None).cast("bigint").alias("n_null"),
-        F.lit(None).cast("bigint").alias("n_distinct"),
+        no_count.alias("n_null"),
+        no_count.alias("n_distinct"),
     )
-    per_column = profiling.column_summaries(cast, cast.columns).select(
+    # The category columns' own rows come from the same value counts; the other
+    # columns get one branch each.
+    category_columns = counts.groupBy("column_name").agg(
+        F.sum("n").cast("bigint").alias("n_rows"),
+        F.coalesce(F.sum(F.when(F.col("value").isNull(), F.col("n"))), F.lit(0)).cast("bigint").alias("n_null"),
+        F.count(F.lit(1)).alias("n_distinct"),
+    )
+    others = profiling.column_summaries(cast, [c for c in cast.columns if c not in CATEGORY_COLUMNS])
+    per_column = category_columns.unionByName(others).select(
         "column_name",
         F.lit("column").alias("kind"),
         F.lit(None).cast("string").alias("value"),
