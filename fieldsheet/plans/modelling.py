@@ -12,6 +12,7 @@ and any lost executor read that table instead of recomputing the repair.
 
 from __future__ import annotations
 
+import json
 from dataclasses import dataclass
 from functools import reduce
 
@@ -22,6 +23,7 @@ from pyspark.sql import functions as F
 
 from fieldsheet.operators import classification, evaluation, features, splitting
 from fieldsheet.plans import sqltext as _q
+from fieldsheet.operators.repair import MeanFill, ModeRepair
 from fieldsheet.plans.measurements import (
     CATEGORY_COLUMNS,
     MEASUREMENT_COLUMNS,
@@ -89,6 +91,39 @@ def _measurement_vectors(data: SpeciesData) -> DataFrame:
     return features.assemble(indexed, MEASUREMENT_COLUMNS, "measurements")
 
 
+@dataclass(frozen=True)
+class SpeciesScorer:
+    """Everything needed to score new sheets: repair values, dictionaries, scaler and
+    classifier. It can be saved after a batch fit and loaded by a streaming job."""
+
+    repair: MeasurementRepair
+    indexer: features.CategoryIndex
+    model: PipelineModel
+
+    @property
+    def species_labels(self) -> list[str]:
+        return self.indexer.labels["species"]
+
+    def save(self, spark: SparkSession, path: str) -> None:
+        """Write the scorer under ``path`` (any filesystem Spark can write)."""
+        state = {
+            "means": self.repair.means.values,
+            "modes": self.repair.modes.modes,
+            "sentinels": list(self.repair.modes.sentinels),
+            "labels": self.indexer.labels,
+            "output_cols": self.indexer.output_cols,
+        }
+        spark.createDataFrame([(json.dumps(state),)], "value string").coalesce(1).write.text(f"{path}/state")
+        self.model.save(f"{path}/model")
+
+    @staticmethod
+    def load(spark: SparkSession, path: str) -> SpeciesScorer:
+        state = json.loads(spark.read.text(f"{path}/state").first()["value"])
+        repair = MeasurementRepair(MeanFill(state["means"]), ModeRepair(state["modes"], tuple(state["sentinels"])))
+        indexer = features.CategoryIndex(state["labels"], state["output_cols"])
+        return SpeciesScorer(repair, indexer, PipelineModel.load(f"{path}/model"))
+
+
 @dataclass(frozen=True)
 class TrainedClassifier:
     """A fitted scaler and classifier with the split rows they were fitted and tested on."""
@@ -113,6 +148,10 @@ class TrainedClassifier:
     def scaler(self):
         return self.model.stages[0]
 
+    @property
+    def scorer(self) -> SpeciesScorer:
+        return SpeciesScorer(self.data.repair, self.data.indexer, self.model)
+
 
 def split_labeled(data: SpeciesData) -> DataFrame:
     """The unscaled training table with each row's side of the split, written once
@@ -274,20 +313,22 @@ def species_classifier_evaluation(spark: SparkSession, tables_dir: str) -> DataF
     )
 
 
-def score_unlabeled(raw: DataFrame, trained: TrainedClassifier) -> DataFrame:
+def score_unlabeled(raw: DataFrame, scorer: SpeciesScorer | TrainedClassifier) -> DataFrame:
     """Predict the species of rows whose raw species is NULL, 'NA' or '.'.
 
     Island, sex and measurements are repaired with the fitted repair and indexed
     with the learnt dictionaries; rows with a NULL or unseen island or sex are left
-    out. Columns ``sample_id, predicted_species, probability``.
+    out. Columns ``sample_id, predicted_species, probability``. Works on batch and
+    streaming DataFrames alike.
     """
-    data = trained.data
+    if isinstance(scorer, TrainedClassifier):
+        scorer = scorer.scorer
     missing = raw.filter(F.col("species").isNull() | F.col("species").isin(list(MISSING_SPECIES)))
-    repaired = data.repair.transform(cast_measurements(missing))
-    indexed = data.indexer.transform(repaired, ["island", "sex"], handle_invalid="skip")
+    repaired = scorer.repair.transform(cast_measurements(missing))
+    indexed = scorer.indexer.transform(repaired, ["island", "sex"], handle_invalid="skip")
     vectors = features.assemble(indexed, RAW_SLOTS, "features", handle_invalid="skip")
-    scored = trained.model.transform(vectors)
-    named = IndexToString(inputCol="prediction", outputCol="predicted_species", labels=data.species_labels)
+    scored = scorer.model.transform(vectors)
+    named = IndexToString(inputCol="prediction", outputCol="predicted_species", labels=scorer.species_labels)
     return named.transform(scored).select(
         "sample_id",
         "predicted_species",

@@ -6,14 +6,14 @@ from pyspark.sql import SparkSession
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
-from fieldsheet.plans.modelling import TrainedClassifier, score_unlabeled
+from fieldsheet.plans.modelling import SpeciesScorer, TrainedClassifier, score_unlabeled
 
 
 def stream_unlabeled_scores(
     spark: SparkSession,
     source: str,
     schema: T.StructType,
-    trained: TrainedClassifier,
+    trained: SpeciesScorer | TrainedClassifier,
     output: str,
     checkpoint: str,
     files_per_batch: int = 100,
@@ -22,7 +22,8 @@ def stream_unlabeled_scores(
     """Predict the species of arriving rows whose species is missing; append to a table.
 
     The fill values, modes, dictionaries, scaler and classifier are those of
-    ``trained`` and stay fixed. The parquet sink commits each micro-batch with the
+    ``trained`` (a fitted classifier, or a scorer saved by a batch job and loaded
+    with ``SpeciesScorer.load``) and stay fixed. The parquet sink commits each micro-batch with the
     checkpoint, so a restart neither loses nor repeats predictions.
     """
     stream = spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch).parquet(source)

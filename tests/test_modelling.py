@@ -111,3 +111,13 @@ def test_converged_fit_is_not_reported_as_stopped_early(trained):
     from fieldsheet.operators.classification import stopped_early
 
     assert not stopped_early(trained.logistic)
+
+
+def test_saved_scorer_scores_like_the_fitted_one(spark, sf_dir, trained, tmp_path):
+    raw = spark.read.parquet(f"{sf_dir}/bird_measurements.parquet")
+    path = str(tmp_path / "scorer")
+    trained.scorer.save(spark, path)
+    loaded = modelling.SpeciesScorer.load(spark, path)
+    a = sorted(map(tuple, modelling.score_unlabeled(raw, trained).collect()))
+    b = sorted(map(tuple, modelling.score_unlabeled(raw, loaded).collect()))
+    assert a == b and a
