@@ -109,3 +109,12 @@ def test_a_sentinel_can_be_the_profile_mode_but_not_the_repair_mode(spark):
     df = spark.createDataFrame([(v,) for v in ["NA", "NA", "NA", "x", "y", "y"]], "s string")
     assert profiling.column_modes(df, ["s"]).first()["mode"] == "NA"
     assert fit_mode_repair(df, ["s"]).modes == {"s": "y"}
+
+
+def test_positions_and_sketches_of_an_empty_table(spark):
+    from fieldsheet.operators.approximate import approx_distinct_counts, approx_top_values
+
+    empty = spark.createDataFrame([], "value string, n long")
+    assert frequency_positions(empty, "value").count() == 0
+    assert approx_top_values(empty, "value").count() == 0
+    assert {r[1] for r in approx_distinct_counts(empty, ["value"]).collect()} == {0}
