@@ -106,6 +106,34 @@ def cleaning_run(raw: DataFrame) -> CleaningRun:
     )
 
 
+def write_cleaning_run(run: CleaningRun, output_dir: str, mode: str = "errorifexists") -> list[str]:
+    """Write every output of :func:`cleaning_run` as its own parquet table.
+
+    Tables ``cleaned``, ``null_counts``, ``cardinality``, ``value_counts`` and
+    ``audit`` go under ``output_dir``; the paths are returned in that order.
+    """
+    outputs = {
+        "cleaned": run.cleaned,
+        "null_counts": run.null_counts,
+        "cardinality": run.cardinality,
+        "value_counts": run.value_counts,
+        "audit": run.audit,
+    }
+    paths = []
+    for name, df in outputs.items():
+        path = f"{output_dir.rstrip('/')}/{name}"
+        df.write.mode(mode).parquet(path)
+        paths.append(path)
+    return paths
+
+
+def clean_measurement_sheets(spark: SparkSession, source: str, output_dir: str, csv: bool = False) -> list[str]:
+    """The cleaning job from stored sheets (parquet) or a headed CSV export to its
+    output tables: the cleaned sheets, the profiles before repair and the audit."""
+    raw = read_measurement_csv(spark, source) if csv else spark.read.parquet(source)
+    return write_cleaning_run(cleaning_run(raw), output_dir)
+
+
 def clean_measurements(raw: DataFrame) -> DataFrame:
     """Cast, fill and repair a raw measurement table; one row per input row."""
     cast = cast_measurements(raw)

@@ -72,3 +72,13 @@ def test_cleaning_job_from_a_csv_export_matches_the_table_job(spark, sf_dir, tmp
     assert audit == {c: nulls[c] for c in ["species", "island", "sex"]}
     assert {r["column_name"] for r in run.cardinality.collect()} == {"species", "island", "sex"}
     assert sum(r["n"] for r in run.value_counts.collect()) == 3 * raw.count()
+
+
+def test_cleaning_job_writes_every_output_table(spark, sf_dir, tmp_path):
+    from fieldsheet.plans.measurements import clean_measurement_sheets
+
+    source = f"{sf_dir.replace('sf0.01', 'sf0.001')}/bird_measurements.parquet"
+    paths = clean_measurement_sheets(spark, source, str(tmp_path / "out"))
+    assert [p.rsplit("/", 1)[1] for p in paths] == ["cleaned", "null_counts", "cardinality", "value_counts", "audit"]
+    assert spark.read.parquet(paths[0]).count() == spark.read.parquet(source).count()
+    assert spark.read.parquet(paths[4]).count() == 3
