@@ -92,6 +92,19 @@ def explore_manifest_csv(spark: SparkSession, csv_path: str) -> ExplorationRun:
     return exploration_run(read_csv_text(spark, csv_path))
 
 
+def explore_manifest(spark: SparkSession, source: str, output_dir: str, csv: bool = True) -> list[str]:
+    """The exploration job from a headed CSV export (or stored parquet) to its
+    tables: ``report`` and ``summary`` under ``output_dir``."""
+    raw = read_csv_text(spark, source) if csv else spark.read.parquet(source)
+    run = exploration_run(raw)
+    paths = []
+    for name, df in (("report", run.report), ("summary", run.summary)):
+        path = f"{output_dir.rstrip('/')}/{name}"
+        df.write.parquet(path)
+        paths.append(path)
+    return paths
+
+
 def _raw(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, tables_dir, MANIFEST)
 

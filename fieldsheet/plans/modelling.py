@@ -313,6 +313,27 @@ def species_classifier_evaluation(spark: SparkSession, tables_dir: str) -> DataF
     )
 
 
+def evaluate_species_classifier(spark: SparkSession, tables_dir: str, output_dir: str) -> list[str]:
+    """The modelling job with all of its outputs written under ``output_dir``:
+    ``dictionaries``, the saved ``scorer`` (repair values, dictionaries, scaler and
+    classifier), the ``scored_test`` rows and the one-row ``evaluation``."""
+    raw = _raw(spark, tables_dir)
+    trained = train_classifier(raw)
+    out = output_dir.rstrip("/")
+    trained.data.indexer.table(spark).write.parquet(f"{out}/dictionaries")
+    trained.scorer.save(spark, f"{out}/scorer")
+    scored = classification.scored_table(_scored_test(trained), ["sample_id", "label"])
+    scored.write.parquet(f"{out}/scored_test")
+    scored = spark.read.parquet(f"{out}/scored_test")
+    sides = trained.labeled.agg(F.count_if(~F.col("is_test")).alias("train"), F.count_if("is_test").alias("test")).first()
+    precision = evaluation.weighted_precision(scored.select("prediction", "label")).first()["weighted_precision"]
+    spark.createDataFrame(
+        [(sides["train"], sides["test"], raw.count() - sides["train"] - sides["test"], precision)],
+        "n_train bigint, n_test bigint, n_set_aside bigint, weighted_precision double",
+    ).write.parquet(f"{out}/evaluation")
+    return [f"{out}/{name}" for name in ("dictionaries", "scorer", "scored_test", "evaluation")]
+
+
 def score_unlabeled(raw: DataFrame, scorer: SpeciesScorer | TrainedClassifier) -> DataFrame:
     """Predict the species of rows whose raw species is NULL, 'NA' or '.'.
 

@@ -121,3 +121,27 @@ def test_saved_scorer_scores_like_the_fitted_one(spark, sf_dir, trained, tmp_pat
     a = sorted(map(tuple, modelling.score_unlabeled(raw, trained).collect()))
     b = sorted(map(tuple, modelling.score_unlabeled(raw, loaded).collect()))
     assert a == b and a
+
+
+def test_modelling_job_writes_its_outputs(spark, sf_dir, tmp_path):
+    small = sf_dir.replace("sf0.01", "sf0.001")
+    paths = modelling.evaluate_species_classifier(spark, small, str(tmp_path / "run"))
+    evaluation_row = spark.read.parquet(paths[3]).first()
+    assert 0.0 <= evaluation_row["weighted_precision"] <= 1.0
+    rows = spark.read.parquet(f"{small}/bird_measurements.parquet").count()
+    assert evaluation_row["n_train"] + evaluation_row["n_test"] + evaluation_row["n_set_aside"] == rows
+    assert spark.read.parquet(paths[2]).count() == evaluation_row["n_test"]
+    assert modelling.SpeciesScorer.load(spark, paths[1]).species_labels
+
+
+def test_exploration_job_writes_report_and_summary(spark, sf_dir, tmp_path):
+    from fieldsheet.plans.manifest import explore_manifest
+    from fieldsheet.sources.csv import write_csv
+
+    small = sf_dir.replace("sf0.01", "sf0.001")
+    csv = str(tmp_path / "manifest")
+    write_csv(spark.read.parquet(f"{small}/passenger_manifest.parquet").drop("booked_at"), csv)
+    report, summary = explore_manifest(spark, csv, str(tmp_path / "out"))
+    sections = {r["section"] for r in spark.read.parquet(report).collect()}
+    assert {"pclass_value", "parents_children_distinct", "survival", "survivors_under_20", "deaths_under_20"} <= sections
+    assert spark.read.parquet(summary).count() == 6
