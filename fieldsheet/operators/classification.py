@@ -15,8 +15,8 @@ from fieldsheet.operators.features import as_array
 # Solver limits. Spark's own defaults (100 iterations, tolerance 1e-6) stop far from
 # the optimum when rare classes are present (their coefficients converge slowly):
 # predicted class totals were still 7 % off the observed ones on a 17,000-row sheet
-# table. These limits bring them within 0.02 %.
-MAX_ITER = 1000
+# table. These limits bring every class, down to two rows, within 0.1 %.
+MAX_ITER = 700
 TOLERANCE = 1e-12
 
 
