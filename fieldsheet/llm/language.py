@@ -50,46 +50,43 @@ def _words(low: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
 
 
 def train_language_model(
-    docs: DataFrame, text: str, lang: str, key: str, docs_per_language: int = 2000, penalty: float = 12.0, seed: int = 7
+    docs: DataFrame, text: str, lang: str, key: str, docs_per_language: int = 1000, penalty: float = 12.0, seed: int = 7
 ) -> LanguageModel:
     """Learn trigram scores from labelled rows; rows without a text or a language are ignored.
 
     The fit uses at most about ``docs_per_language`` texts of each language, picked by a
-    hash of ``key``. Word counts are summed in Spark, and only those reach the caller.
+    hash of ``key``. Executors count their trigrams; only the sums by trigram, whose
+    number is fixed for a language, reach the caller.
     """
     rows = docs.select(F.col(key).alias("k"), F.col(text).alias("t"), F.col(lang).alias("l"))
     rows = rows.where(F.col("t").isNotNull() & F.col("l").isNotNull())
     share = rows.groupBy("l").agg(F.least(F.lit(1.0), docs_per_language / F.count("*")).alias("share"))
     drawn = F.pmod(F.xxhash64(F.lit(seed), "k"), F.lit(1 << 30)) < F.col("share") * (1 << 30)
-    words = (
-        rows.join(F.broadcast(share), "l")
-        .where(drawn)
-        .select("l", F.explode(F.split(F.lower("t"), r"[^\p{L}]+")).alias("w"))
-        .where("w != ''")
-        .groupBy("l", "w")
-        .count()
-        .toPandas()
-        .sort_values(["l", "w"])
-    )
-    languages = sorted(words["l"].unique())
-    _, script_of = tables()
-    counts = np.full((1 << TABLE_BITS, len(languages)), 0.2)
-    seen = np.zeros((len(SCRIPTS), len(languages)))
-    for j, name in enumerate(languages):
-        own = words[words["l"] == name]
-        low = letters(" ".join(own["w"]))
-        starts, ends = _words(low)
-        weight = np.zeros(len(low))
-        line = np.repeat(np.arange(len(own)), own["w"].str.len() + 1)[: len(low)]
-        weight[:] = own["count"].to_numpy()[line]
-        weight[low == 0] = 0
-        counts[:, j] += np.bincount(_codes(low).astype(np.int64), weight, 1 << TABLE_BITS)
-        seen[:, j] = np.bincount(script_of[low], weight, len(SCRIPTS))
-    scores = np.log(counts / counts.sum(axis=0)).astype(np.float32)
+    sample = rows.join(F.broadcast(share), "l").where(drawn).select("l", "t")
+    sums = sample.mapInPandas(_count_trigrams, "l string, code int, n long").groupBy("l", "code").agg(F.sum("n").alias("n"))
+    found = sums.toPandas()
+    languages = sorted(found["l"].unique())
+    counts = np.zeros((len(languages), (1 << TABLE_BITS) + len(SCRIPTS)))
+    counts[np.searchsorted(languages, found["l"].to_numpy(str)), found["code"]] = found["n"]
+    trigrams, seen = counts[:, : 1 << TABLE_BITS].T + 0.2, counts[:, 1 << TABLE_BITS :].T
+    scores = np.log(trigrams / trigrams.sum(axis=0)).astype(np.float32)
     # a stray foreign word in the samples does not make its script one of the language's own
     return LanguageModel(languages, scores, seen > 0.01 * seen.sum(axis=0), penalty)
 
 
+def _count_trigrams(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """Count hashed trigrams by language; the codes behind them count letters by script."""
+    _, script_of = tables()
+    for batch in batches:
+        for name, texts in batch.groupby("l")["t"]:
+            total = np.zeros((1 << TABLE_BITS) + len(SCRIPTS), np.int64)
+            for low in map(letters, texts):
+                codes = np.concatenate((_codes(low)[low != 0].astype(np.int64), (1 << TABLE_BITS) + script_of[low[low != 0]].astype(np.int64)))
+                total += np.bincount(codes, minlength=len(total))
+            at = np.flatnonzero(total)
+            yield pd.DataFrame({"l": name, "code": at, "n": total[at]})
+
+
 def _emissions(
     model: LanguageModel, low: np.ndarray, starts: np.ndarray, ends: np.ndarray
 ) -> tuple[np.ndarray, np.ndarray]:
