@@ -9,9 +9,7 @@ its positives, and the step is taken back.
 
 from __future__ import annotations
 
-import math
 import re
-from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -20,6 +18,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from fieldsheet.session import materialize
 from fieldsheet.sources import read_table
 
 WORD = re.compile(r"[^\W\d_]+")
@@ -42,33 +41,21 @@ def _sigmoid(x: np.ndarray) -> np.ndarray:
 
 
 def fit_positive_unlabelled(
-    positive: list[set[str]], unlabelled: list[set[str]], prior: float, least_texts: int = 3,
-    least_z: float = 5.0, steps: int = 400, rate: float = 0.05, ridge: float = 1e-4,
+    positive: list[set[str]], unlabelled: list[set[str]], prior: float, steps: int = 400, rate: float = 0.05, ridge: float = 1e-4
 ) -> ToxicityModel:
     """Fit word weights by the non-negative positive-unlabelled logistic risk.
 
-    ``prior`` is the share of positives among all texts. Only words whose frequency
-    differs between the two samples by ``least_z`` standard errors get a weight, and only
-    if ``least_texts`` positives or ten times as many unlabelled texts hold them. Without
-    positives or without unlabelled texts the score is the prior for every text.
+    ``prior`` is the share of positives among all texts. Each text is the set of its words
+    that shall get a weight. Without positives, unlabelled texts or words the score is the
+    prior for every text.
     """
     prior = float(np.clip(prior, 1e-4, 0.9))
     bias = float(np.log(prior / (1 - prior)))
-    if not positive or not unlabelled:
-        return ToxicityModel({}, bias)
-    in_p, in_u = (Counter(w for words in sample for w in words) for sample in (positive, unlabelled))
-
-    def telling(word: str) -> bool:
-        a, b, n, m = in_p[word], in_u[word], len(positive), len(unlabelled)
-        share = (a + b) / (n + m)
-        error = math.sqrt(max(share * (1 - share), 1e-12) * (1 / n + 1 / m))
-        return (a >= least_texts or b >= 10 * least_texts) and abs(a / n - b / m) >= least_z * error
-
-    vocabulary = {w: i for i, w in enumerate(sorted(filter(telling, in_p | in_u)))}
-    if not vocabulary:
+    vocabulary = {w: i for i, w in enumerate(sorted(set().union(*positive, *unlabelled)))}
+    if not positive or not unlabelled or not vocabulary:
         return ToxicityModel({}, bias)
     texts = [*positive, *unlabelled]
-    columns = [np.array(sorted(vocabulary[w] for w in words if w in vocabulary), np.int64) for words in texts]
+    columns = [np.array(sorted(vocabulary[w] for w in words), np.int64) for words in texts]
     row = np.repeat(np.arange(len(texts)), [len(c) for c in columns])
     column = np.concatenate(columns)
     is_positive = np.arange(len(texts)) < len(positive)
@@ -92,6 +79,26 @@ def fit_positive_unlabelled(
     return ToxicityModel({word: float(w[i]) for word, i in vocabulary.items()}, float(w[-1]))
 
 
+def telling_words(sample: DataFrame, least_texts: int = 3, least_z: float = 5.0) -> list[str]:
+    """Words whose frequency among positive texts differs from that among the others.
+
+    ``sample`` has ``positive`` and ``words``, an array without repeats. The difference must
+    be ``least_z`` standard errors. ``least_texts`` positives must hold the word, or ten
+    times as many others.
+    """
+    mark = F.col("positive").cast("int")
+    size = sample.agg(F.coalesce(F.sum(mark), F.lit(0)).alias("p"), F.coalesce(F.sum(1 - mark), F.lit(0)).alias("u")).first()
+    if not size["p"] or not size["u"]:
+        return []
+    held = sample.select(mark.alias("mark"), F.explode("words").alias("word")).where("word != ''")
+    held = held.groupBy("word").agg(F.sum("mark").alias("p"), F.sum(1 - F.col("mark")).alias("u"))
+    share = (F.col("p") + F.col("u")) / (size["p"] + size["u"])
+    error = F.sqrt(F.greatest(share * (1 - share), F.lit(1e-12)) * (1 / size["p"] + 1 / size["u"]))
+    often = (F.col("p") >= least_texts) | (F.col("u") >= 10 * least_texts)
+    differs = F.abs(F.col("p") / size["p"] - F.col("u") / size["u"]) >= least_z * error
+    return sorted(r["word"] for r in held.where(often & differs).select("word").collect())
+
+
 def train_toxicity_model(
     docs: DataFrame, labels: DataFrame, text: str, key: str, label: str,
     most_positive: int = 4000, most_unlabelled: int = 12000, seed: int = 11,
@@ -110,9 +117,10 @@ def train_toxicity_model(
     words = F.array_distinct(F.split(F.lower("t"), r"[^\p{L}]+"))
     positive = texts.join(F.broadcast(toxic), "k").select(F.lit(True).alias("positive"), words.alias("words"))
     rest = texts.where(part < most_unlabelled / max(total, 1)).join(marks, "k", "left_anti")
-    sample = positive.union(rest.select(F.lit(False), words)).collect()
-    own = [set(r["words"]) - {""} for r in sample if r["positive"]]
-    other = [set(r["words"]) - {""} for r in sample if not r["positive"]]
+    sample = materialize(positive.union(rest.select(F.lit(False), words)), "toxicity-sample")
+    known = F.array(*map(F.lit, telling_words(sample))).cast("array<string>")
+    texts = sample.select("positive", F.array_intersect("words", known).alias("words")).collect()
+    own, other = ([set(r["words"]) for r in texts if r["positive"] == side] for side in (True, False))
     return fit_positive_unlabelled(own, other, counted["toxic"] / max(counted["n"], 1))
 
 
