@@ -21,8 +21,9 @@ from fieldsheet.sources import read_table
 
 UNDETERMINED = "und"
 TABLE_BITS = 17
-#: Code points scored at a time, which bounds the memory of a task.
+#: Code points scored at a time, and labelled side by side, which bound the memory of a task.
 SLICE = 1 << 20
+GROUP = 1 << 22
 
 
 @dataclass
@@ -202,7 +203,8 @@ def identify(model: LanguageModel, text: Column | str) -> Column:
     @F.pandas_udf(RESULT)
     def label(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            yield label_texts(model, batch.tolist())
+            group = batch.str.len().fillna(0).cumsum() // GROUP
+            yield pd.concat([label_texts(model, texts.tolist()) for _, texts in batch.groupby(group)] or [label_texts(model, [])])
 
     return label(text)
 
