@@ -74,7 +74,7 @@ def train_random_string_model(docs: DataFrame, text: str, key: str, most_texts:
     return [r - o for r, o in zip(_pair_counts(random), _pair_counts(texts.select(F.explode(words).alias("token"))))]
 
 
-def find_secrets(docs: DataFrame, text: str, ratios: list[float], margin: float = 0.5) -> DataFrame:
+def find_secrets(docs: DataFrame, text: str, ratios: list[float], margin: float = 0.25) -> DataFrame:
     """Add ``secrets``: every span as ``start``, ``rank``, ``end`` and ``kind``, in order.
 
     ``kind`` is ``assign``, ``access`` or ``hex`` for the known forms. It is ``random`` for a
