@@ -14,9 +14,10 @@ from pyspark.sql import functions as F
 from fieldsheet.functions.names import as_col
 
 # A decimal literal: sign, digits and/or fraction, exponent ('41.5', '-1', '.5', '4.15e1').
-DECIMAL_TEXT = r"^[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)([eE][+-]?[0-9]+)?$"
+# It ends in \z, since $ would also match before a final line break.
+DECIMAL_TEXT = r"^[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)([eE][+-]?[0-9]+)?\z"
 # The special floating-point words a double may also be written as, in any case.
-SPECIAL_TEXT = r"^(?i)(nan|[+-]?infinity)$"
+SPECIAL_TEXT = r"^(?i)(nan|[+-]?infinity)\z"
 
 
 def parse_double(c: Column | str) -> Column:

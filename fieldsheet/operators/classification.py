@@ -2,86 +2,54 @@
 
 from __future__ import annotations
 
-import logging
-
-from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
+import numpy as np
+from pyspark.ml import PipelineModel
+from pyspark.ml.classification import LogisticRegressionModel
+from pyspark.ml.common import _py2java
 from pyspark.ml.feature import StandardScaler
+from pyspark.ml.linalg import DenseMatrix, DenseVector
+from pyspark.ml.util import Identifiable
+from pyspark.ml.wrapper import JavaWrapper
 from pyspark.sql import DataFrame, SparkSession
 
 from fieldsheet.operators.features import as_array
-
-
-# Solver limits. Spark's own defaults (100 iterations, tolerance 1e-6) stop far from
-# the optimum when rare classes are present (their coefficients converge slowly):
-# predicted class totals were still 7 % off the observed ones on a 17,000-row sheet
-# table. These limits bring every class, down to two rows, within 0.1 %.
-MAX_ITER = 700
-TOLERANCE = 1e-12
-
-
-def logistic_regression(features: str = "features", label: str = "label") -> LogisticRegression:
-    """Logistic regression with an intercept and no regularisation, multinomial for
-    more than two classes, run to ``MAX_ITER`` iterations or ``TOLERANCE``."""
-    return LogisticRegression(featuresCol=features, labelCol=label, maxIter=MAX_ITER, tol=TOLERANCE)
-
-
-log = logging.getLogger(__name__)
-
-
-def stopped_early(model: LogisticRegressionModel, window: int = 5, progress: float = 1e-6) -> bool:
-    """True when the optimiser stopped before its iteration limit while it was still
-    making progress: one of its last ``window`` steps lowered the loss by more than
-    ``progress`` (relative). That is a failed line search, typically caused by
-    extreme feature values, not convergence."""
-    if not model.hasSummary or model.summary.totalIterations >= model.getMaxIter():
-        return False
-    history = model.summary.objectiveHistory[-(window + 1):]
-    return any((a - b) > progress * max(abs(b), 1.0) for a, b in zip(history, history[1:]))
-
-
-def _checked(model: LogisticRegressionModel) -> LogisticRegressionModel:
-    if stopped_early(model):
-        log.warning(
-            "logistic regression stopped after %d iterations before converging (loss %.6g); "
-            "look for extreme feature values",
-            model.summary.totalIterations,
-            model.summary.objectiveHistory[-1],
-        )
-    return model
+from fieldsheet.operators.newton import fit_softmax
+
+
+def logistic_model(
+    spark: SparkSession, coefficients: np.ndarray, intercepts: np.ndarray, features: str
+) -> LogisticRegressionModel:
+    """Spark's own multinomial model with the given coefficients, to score and to save."""
+    sc, (k, d) = spark.sparkContext, coefficients.shape
+    matrix = _py2java(sc, DenseMatrix(k, d, coefficients.ravel(order="F").tolist()))
+    name = Identifiable()._randomUID()
+    java = JavaWrapper._new_java_obj(
+        "org.apache.spark.ml.classification.LogisticRegressionModel", name, matrix, _py2java(sc, DenseVector(intercepts)), k, True
+    )
+    java.set(java.getParam("featuresCol"), features)
+    return LogisticRegressionModel(java)
 
 
 def fit_logistic(df: DataFrame, features: str = "features", label: str = "label") -> LogisticRegressionModel:
-    return _checked(logistic_regression(features, label).fit(df))
-
-
-def scaled_classifier(features: str = "features", label: str = "label", scaled: str = "scaled_features") -> Pipeline:
-    """A scaler (mean 0, sample deviation 1 per slot) feeding logistic regression."""
-    scaler = StandardScaler(inputCol=features, outputCol=scaled, withMean=True, withStd=True)
-    return Pipeline(stages=[scaler, logistic_regression(scaled, label)])
+    """Multinomial logistic regression at its optimum, with intercepts and no regularisation."""
+    return logistic_model(df.sparkSession, *fit_softmax(df, features, label), features)
 
 
-def fit_scaled_classifier(df: DataFrame, features: str = "features", label: str = "label") -> PipelineModel:
-    model = scaled_classifier(features, label).fit(df)
-    _checked(model.stages[-1])
-    return model
+def fit_scaled_classifier(
+    df: DataFrame, features: str = "features", label: str = "label", scaled: str = "scaled_features"
+) -> PipelineModel:
+    """A scaler (mean 0, sample deviation 1 per slot) feeding logistic regression, fitted as one model."""
+    scaler = StandardScaler(inputCol=features, outputCol=scaled, withMean=True, withStd=True).fit(df)
+    return PipelineModel([scaler, fit_logistic(scaler.transform(df), scaled, label)])
 
 
 def coefficient_rows(model: LogisticRegressionModel) -> list[tuple[float, int, float]]:
     """``(class_label, slot, coefficient)`` with slot -1 the class intercept."""
-    if model.getFamily() == "binomial" or (model.getFamily() == "auto" and model.numClasses <= 2):
-        weights = [list(model.coefficients.toArray())]
-        intercepts = [model.intercept]
-        classes = [1.0]
-    else:
-        matrix = model.coefficientMatrix.toArray()
-        weights = [list(r) for r in matrix]
-        intercepts = list(model.interceptVector.toArray())
-        classes = [float(k) for k in range(len(weights))]
+    weights, intercepts = model.coefficientMatrix.toArray(), model.interceptVector.toArray()
     rows = []
-    for k, w, b in zip(classes, weights, intercepts):
-        rows.append((k, -1, float(b)))
-        rows += [(k, j, float(x)) for j, x in enumerate(w)]
+    for k, (w, b) in enumerate(zip(weights, intercepts)):
+        rows.append((float(k), -1, float(b)))
+        rows += [(float(k), j, float(x)) for j, x in enumerate(w)]
     return rows
 
 

@@ -30,6 +30,12 @@ def test_double_accepts_decimal_text_and_special_words(spark):
     assert got[9:] == [None] * 5
 
 
+def test_text_that_ends_in_a_line_break_is_no_number(spark):
+    df = _one_column(spark, ["22\n", "22\r", "NaN\n", "22"]).orderBy("i")
+    got = df.select(parse_int("v"), parse_double("v"), parse_float("v")).collect()
+    assert [tuple(r) for r in got] == [(None,) * 3] * 3 + [(22, 22.0, 22.0)]
+
+
 def test_float_rounds_the_double_to_32_bits(spark):
     df = _one_column(spark, ["181.0", "181", "4.15e1", "43.922", "9999", "0"]).orderBy("i")
     out = df.select(parse_float("v").alias("f"))

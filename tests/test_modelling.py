@@ -4,10 +4,12 @@ from __future__ import annotations
 
 import numpy as np
 import pytest
+from pyspark.ml.functions import array_to_vector
 from pyspark.sql import functions as F
 
 from fieldsheet.operators import classification, evaluation, splitting
 from fieldsheet.operators.features import as_array
+from fieldsheet.operators.newton import NotConverged, fit_softmax
 from fieldsheet.plans import modelling
 
 
@@ -107,10 +109,51 @@ def test_keyed_split_keeps_copies_of_a_sample_together(spark, sf_dir):
     assert sides.groupBy("sample_id").agg(F.count_distinct("is_test").alias("k")).filter("k > 1").count() == 0
 
 
-def test_converged_fit_is_not_reported_as_stopped_early(trained):
-    from fieldsheet.operators.classification import stopped_early
-
-    assert not stopped_early(trained.logistic)
+def _assert_optimal(coefficients: list, rows: list, k: int):
+    """Predicted class totals and feature sums equal the observed ones to 1e-3."""
+    x = np.array([r["features"] for r in rows], float)
+    y = np.eye(k)[[int(r["label"]) for r in rows]]
+    w = np.zeros((k, x.shape[1] + 1))
+    for c, slot, value in coefficients:
+        w[int(c), slot] = value  # slot -1 is the intercept
+    margin = np.column_stack([x, np.ones(len(x))]) @ w.T
+    p = np.exp(margin - margin.max(axis=1, keepdims=True))
+    p /= p.sum(axis=1, keepdims=True)
+    n = y.sum(axis=0)
+    assert (np.abs(p.sum(axis=0) - n) <= 1e-3 * n).all()
+    assert (np.abs((p - y).T @ x) <= 1e-3 * n[:, None] * x.std(axis=0) + 1e-9).all()
+    assert (p.argmax(axis=1) == y.argmax(axis=1)).mean() > n.max() / n.sum()
+
+
+def test_fit_of_all_usable_rows_is_optimal(spark, sf_dir):
+    got = [tuple(r) for r in modelling.logistic_coefficients(spark, sf_dir).collect()]
+    rows = modelling.labeled_scaled(spark, sf_dir).collect()
+    _assert_optimal(got, rows, len({r["label"] for r in rows}))
+
+
+def test_unscaled_fit_is_optimal(spark, sf_dir, trained):
+    got = [tuple(r) for r in modelling.unscaled_logistic_coefficients(spark, sf_dir).collect()]
+    rows = trained.train.select("label", as_array("features").alias("features")).collect()
+    _assert_optimal(got, rows, len(trained.data.species_labels))
+
+
+def test_fit_with_extreme_readings_and_two_classes(spark):
+    rng = np.random.default_rng(1)
+    label = rng.integers(0, 2, 600)
+    values = rng.normal(40 + 4 * label, 4)
+    values[:9], label[:9] = [9999, -1, 0] * 3, [1, 0, 0] * 3  # readings as they are sometimes mistyped
+    data = [(float(y), [float(v)]) for y, v in zip(label, values)]
+    df = spark.createDataFrame(data, "label double, features array<double>")
+    df = df.withColumn("features", array_to_vector("features"))
+    model = classification.fit_logistic(df)
+    rows = classification.coefficient_rows(model)
+    assert [(k, j) for k, j, _ in rows] == [(0.0, -1), (0.0, 0), (1.0, -1), (1.0, 0)]
+    _assert_optimal(rows, [{"label": y, "features": x} for y, x in data], 2)
+
+
+def test_fit_that_cannot_finish_raises(spark, trained):
+    with pytest.raises(NotConverged):
+        fit_softmax(trained.train, "features", "label", most_steps=1)
 
 
 def test_saved_scorer_scores_like_the_fitted_one(spark, sf_dir, trained, tmp_path):
