@@ -63,14 +63,17 @@ def train_random_string_model(docs: DataFrame, text: str, key: str, most_texts:
     """Log-likelihood ratio of each character pair, random strings against ordinary words.
 
     At most about ``most_texts`` texts, picked by a hash of ``key``, supply both samples.
-    Values that a pattern confirms are the random ones; long words without digits are the
-    ordinary ones.
+    Values that a pattern confirms are the random ones; long words without digits in the
+    rest of the text are the ordinary ones.
     """
     drawn = F.pmod(F.xxhash64(F.lit(seed), key), F.lit(1 << 30)) < (1 << 30) * min(1.0, most_texts / max(docs.count(), 1))
     texts = docs.where(drawn & F.col(text).isNotNull()).select(F.col(text).alias("t"))
     values = [F.when(F.col("t").rlike(p), F.regexp_extract_all("t", F.lit(p), F.lit(g))).otherwise(F.array().cast("array<string>")) for _, p, g, _ in KNOWN]
     random = texts.select(F.explode(F.concat(*values)).alias("token")).where("length(token) >= 16")
-    words = F.filter(F.split("t", r"[^A-Za-z_-]+"), lambda w: F.char_length(w) >= 8)
+    rest = F.col("t")
+    for _, pattern, _, _ in KNOWN:
+        rest = F.regexp_replace(rest, pattern, " ")
+    words = F.filter(F.split(rest, r"[^A-Za-z_-]+"), lambda w: F.char_length(w) >= 8)
     return [r - o for r, o in zip(_pair_counts(random), _pair_counts(texts.select(F.explode(words).alias("token"))))]
 
 
