@@ -45,18 +45,22 @@ def _spans(text: Column, kind: str, rank: int, pattern: str, group: int, least:
     return F.when(text.rlike(pattern), found).otherwise(F.array().cast(SPAN))
 
 
-def _pair_counts(tokens: DataFrame, smoothing: float = 0.5) -> list[float]:
-    """Log-probability of each ASCII character after each other one, as a 128 by 128 table."""
+def _log_transitions(tokens: DataFrame, weight: float = 20.0) -> list[float]:
+    """Log-probability of each ASCII character after each other one, as a 128 by 128 table.
+
+    Rarely seen pairs lean on how frequent the second character is, as if that had been
+    seen ``weight`` times.
+    """
     shifted = F.arrays_zip(F.split("token", "").alias("a"), F.split(F.substring("token", 2, 1 << 30), "").alias("b"))
     pairs = tokens.select(F.explode(shifted).alias("p")).select(F.ascii("p.a").alias("a"), F.ascii("p.b").alias("b"))
-    counts = [smoothing] * (128 * 128)
-    for a, b, n in pairs.where("a > 0 AND b > 0 AND a < 128 AND b < 128").groupBy("a", "b").count().collect():
-        counts[a * 128 + b] += n
-    table = []
-    for a in range(128):
-        row = counts[a * 128 : a * 128 + 128]
-        table += [log(n / sum(row)) for n in row]
-    return table
+    seen = pairs.where("a > 0 AND b > 0 AND a < 128 AND b < 128").groupBy("a", "b").count().collect()
+    first, second, counts = [0] * 128, [0.5] * 128, {}
+    for a, b, n in seen:
+        first[a] += n
+        second[b] += n
+        counts[a, b] = n
+    share = [n / sum(second) for n in second]
+    return [log((counts.get((a, b), 0) + weight * share[b]) / (first[a] + weight)) for a in range(128) for b in range(128)]
 
 
 def train_random_string_model(docs: DataFrame, text: str, key: str, most_texts: int = 20_000, seed: int = 5) -> list[float]:
@@ -74,10 +78,10 @@ def train_random_string_model(docs: DataFrame, text: str, key: str, most_texts:
     for _, pattern, _, _ in KNOWN:
         rest = F.regexp_replace(rest, pattern, " ")
     words = F.filter(F.split(rest, r"[^A-Za-z_-]+"), lambda w: F.char_length(w) >= 8)
-    return [r - o for r, o in zip(_pair_counts(random), _pair_counts(texts.select(F.explode(words).alias("token"))))]
+    return [r - o for r, o in zip(_log_transitions(random), _log_transitions(texts.select(F.explode(words).alias("token"))))]
 
 
-def find_secrets(docs: DataFrame, text: str, ratios: list[float], margin: float = 0.25) -> DataFrame:
+def find_secrets(docs: DataFrame, text: str, ratios: list[float], margin: float = 0.5) -> DataFrame:
     """Add ``secrets``: every span as ``start``, ``rank``, ``end`` and ``kind``, in order.
 
     ``kind`` is ``assign``, ``access`` or ``hex`` for the known forms. It is ``random`` for a
@@ -85,7 +89,7 @@ def find_secrets(docs: DataFrame, text: str, ratios: list[float], margin: float
     characters. Offsets count code points, and the end is exclusive. NULL texts count as empty.
     """
     body = F.coalesce(F.col(text), F.lit(""))
-    table = F.from_json(F.lit(str(ratios)), "array<double>")
+    table = F.split(F.lit(",".join(map(str, ratios))), ",").cast("array<double>")  # folds into one literal
     known = F.concat(*[_spans(body, kind, i, p, g, n) for i, (kind, p, g, n) in enumerate(KNOWN)])
     rows = docs.withColumn("secrets", known).withColumn("_others", _spans(body, "random", len(KNOWN), CANDIDATE, 0, 20))
 
