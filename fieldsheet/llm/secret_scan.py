@@ -85,22 +85,25 @@ def find_secrets(docs: DataFrame, text: str, ratios: list[float], margin: float
     """Add ``secrets``: every span as ``start``, ``rank``, ``end`` and ``kind``, in order.
 
     ``kind`` is ``assign``, ``access`` or ``hex`` for the known forms. It is ``random`` for a
-    token outside them whose log-likelihood ratio is above ``margin`` for each pair of
-    characters. Offsets count code points, and the end is exclusive. NULL texts count as empty.
+    token outside them that has eight different characters and a log-likelihood ratio
+    above ``margin`` for each pair of characters. Offsets count code points, and the end is exclusive. NULL texts count as empty.
     """
     body = F.coalesce(F.col(text), F.lit(""))
     table = F.split(F.lit(",".join(map(str, ratios))), ",").cast("array<double>")  # folds into one literal
     known = F.concat(*[_spans(body, kind, i, p, g, n) for i, (kind, p, g, n) in enumerate(KNOWN)])
     rows = docs.withColumn("secrets", known).withColumn("_others", _spans(body, "random", len(KNOWN), CANDIDATE, 0, 20))
 
+    def characters(span: Column) -> Column:
+        return F.split(body.substr(span["start"] + 1, span["end"] - span["start"]), "")
+
     def ratio(span: Column) -> Column:
-        token = body.substr(span["start"] + 1, span["end"] - span["start"])
-        codes = F.transform(F.split(token, ""), lambda c: F.ascii(c))
+        codes = F.transform(characters(span), lambda c: F.ascii(c))
         pairs = F.zip_with(codes, F.slice(codes, 2, 1 << 30), lambda a, b: F.get(table, a * 128 + b))
         return F.aggregate(pairs, F.lit(0.0), lambda total, x: total + F.coalesce(x, F.lit(0.0))) / (span["end"] - span["start"] - 1)
 
     apart = lambda span: ~F.exists("secrets", lambda s: (s["start"] < span["end"]) & (span["start"] < s["end"]))
-    others = F.filter("_others", lambda span: apart(span) & (ratio(span) > margin))
+    varied = lambda span: F.size(F.array_distinct(characters(span))) >= 8  # rulers and padding repeat a few characters
+    others = F.filter("_others", lambda span: apart(span) & varied(span) & (ratio(span) > margin))
     others = F.when(F.size("_others") > 0, others).otherwise(F.array().cast(SPAN))
     return rows.withColumn("secrets", F.array_sort(F.concat("secrets", others))).drop("_others")
 
