@@ -17,7 +17,6 @@ import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fieldsheet.session import materialize
 from fieldsheet.sources import read_table
 
 #: Elements that never hold main text.
@@ -130,8 +129,9 @@ def extract_main_text(pages: DataFrame, html: str, url: str, key: str, least_pag
             yield pd.Series([[{"text": t, "around": a} for t, a in page_blocks(h)] for h in batch])
 
     host = F.lower(F.regexp_extract(F.coalesce(F.col(url), F.lit("")), r"^[A-Za-z][A-Za-z0-9+.-]*://([^/?#]*)", 1))
-    parsed = pages.select(F.col(key).alias("id"), F.col(url).alias("url"), host.alias("host"), parse(html).alias("blocks"))
-    parsed = materialize(parsed.withColumn("row", F.monotonically_increasing_id()), "pages")
+    # equal pages share a template, so a hash of the page can stand for it; parsing twice saves a written copy
+    row = F.xxhash64(key, url, html)
+    parsed = pages.select(F.col(key).alias("id"), F.col(url).alias("url"), host.alias("host"), row.alias("row"), parse(html).alias("blocks"))
     around = F.array_distinct(F.flatten(F.transform("blocks", lambda b: b["around"])))
     subtrees = parsed.select("row", "host", F.explode(around).alias("tree"))
     recurring = subtrees.groupBy("host", "tree").agg(F.count("*").alias("n")).where(F.col("n") >= least_pages)
