@@ -12,12 +12,12 @@ import inspect
 
 from pyspark.sql import SparkSession
 
-from fieldsheet.plans import inventory, manifest, measurements, modelling, text
+from fieldsheet.plans import inventory, manifest, measurements, modelling, sheet_quality, survival, text
 
 
 def jobs() -> dict:
     found = {}
-    for module in (measurements, manifest, modelling, text, inventory):
+    for module in (measurements, sheet_quality, manifest, modelling, survival, text, inventory):
         for name, fn in inspect.getmembers(module, inspect.isfunction):
             params = list(inspect.signature(fn).parameters)
             if fn.__module__ == module.__name__ and not name.startswith("_") and params == ["spark", "tables_dir"]:

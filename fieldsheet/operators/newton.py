@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fieldsheet.operators.features import as_array
-from fieldsheet.session import materialize
+from fieldsheet.session import scratch_table
 
 
 class NotConverged(RuntimeError):
@@ -61,7 +61,12 @@ def fit_softmax(
     rows = rows.select("y", *[F.col("x")[i].alias(f"x{i}") for i in range(d)])
     # every step reads these narrow rows again, so they are written once, a file for each core at least
     parts = max(rows.rdd.getNumPartitions(), df.sparkSession.sparkContext.defaultParallelism)
-    rows = materialize(rows.repartition(parts), "fit-rows")
+    with scratch_table(rows.repartition(parts), "fit-rows") as written:
+        return _newton_steps(written, k, d, tolerance, most_steps)
+
+
+def _newton_steps(rows: DataFrame, k: int, d: int, tolerance: float, most_steps: int) -> tuple[np.ndarray, np.ndarray]:
+    """The fit itself, over rows of ``y`` and ``x0`` to ``x{d-1}``."""
     moments = rows.agg(*[f(f"x{i}") for f in (F.avg, F.stddev_pop) for i in range(d)]).first()
     mean, scale = np.array(moments[:d]), np.array(moments[d:])
     scale[scale == 0] = 1.0

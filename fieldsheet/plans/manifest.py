@@ -24,6 +24,8 @@ from fieldsheet.sources.tables import MANIFEST, read_table
 
 AGE_BOUND = 20
 DIED, SURVIVED = "died", "survived"
+# Sections of the exploration report that hold one number each.
+SINGLE_NUMBERS = ["parents_children_distinct", "survivors_under_20", "deaths_under_20"]
 SUMMARY_COLUMNS = ["passenger_id", "age", "fare", "survived", "pclass", "sex"]
 
 
@@ -77,7 +79,15 @@ def exploration_report(raw: DataFrame) -> DataFrame:
                 row("deaths_under_20", none_s, none_s, F.when(code == "0", F.col("n_under")).otherwise(0), by_survived),
             )
         )
-    ).filter("keep")
+    ).filter("keep").drop("keep")
+    # the single numbers are stated for an empty manifest too
+    zeros = raw.sparkSession.range(1).select(
+        F.explode(F.array(*map(F.lit, SINGLE_NUMBERS))).alias("section"),
+        none_s.alias("item"),
+        none_s.alias("label"),
+        F.lit(0).cast("bigint").alias("n"),
+    )
+    contributions = contributions.unionByName(zeros)
     return contributions.groupBy("section", "item", "label").agg(F.sum("n").cast("bigint").alias("n"))
 
 
@@ -87,15 +97,24 @@ def exploration_run(raw: DataFrame) -> ExplorationRun:
     return ExplorationRun(exploration_report(raw), profiling.describe_summary(cast, SUMMARY_COLUMNS))
 
 
+def read_manifest_csv(spark: SparkSession, path: str, multi_line: bool = True) -> DataFrame:
+    """A manifest export read as text, '' kept apart from NULL; its numbers of passengers
+    and voyages get their type back."""
+    text = read_csv_text(spark, path, multi_line, keep_empty=True)
+    return text.withColumns({c: F.col(c).try_cast("bigint") for c in ("passenger_id", "voyage_id") if c in text.columns})
+
+
 def explore_manifest_csv(spark: SparkSession, csv_path: str) -> ExplorationRun:
     """Run the exploration job on a headed CSV export of the manifest."""
-    return exploration_run(read_csv_text(spark, csv_path))
+    return exploration_run(read_manifest_csv(spark, csv_path))
 
 
-def explore_manifest(spark: SparkSession, source: str, output_dir: str, csv: bool = True) -> list[str]:
+def explore_manifest(
+    spark: SparkSession, source: str, output_dir: str, csv: bool = True, multi_line: bool = True
+) -> list[str]:
     """The exploration job from a headed CSV export (or stored parquet) to its
     tables: ``report`` and ``summary`` under ``output_dir``."""
-    raw = read_csv_text(spark, source) if csv else spark.read.parquet(source)
+    raw = read_manifest_csv(spark, source, multi_line) if csv else spark.read.parquet(source)
     run = exploration_run(raw)
     paths = []
     for name, df in (("report", run.report), ("summary", run.summary)):

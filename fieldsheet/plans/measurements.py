@@ -10,8 +10,9 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from fieldsheet.functions.casting import parse_float
 from fieldsheet.operators import approximate, profiling
@@ -127,10 +128,12 @@ def write_cleaning_run(run: CleaningRun, output_dir: str, mode: str = "errorifex
     return paths
 
 
-def clean_measurement_sheets(spark: SparkSession, source: str, output_dir: str, csv: bool = False) -> list[str]:
+def clean_measurement_sheets(
+    spark: SparkSession, source: str, output_dir: str, csv: bool = False, multi_line: bool = True
+) -> list[str]:
     """The cleaning job from stored sheets (parquet) or a headed CSV export to its
     output tables: the cleaned sheets, the profiles before repair and the audit."""
-    raw = read_measurement_csv(spark, source) if csv else spark.read.parquet(source)
+    raw = read_measurement_csv(spark, source, multi_line) if csv else spark.read.parquet(source)
     return write_cleaning_run(cleaning_run(raw), output_dir)
 
 
@@ -140,9 +143,15 @@ def clean_measurements(raw: DataFrame) -> DataFrame:
     return fit_measurement_repair(cast).transform(cast)
 
 
-def read_measurement_csv(spark: SparkSession, path: str) -> DataFrame:
-    """A measurement sheet export as text columns, ready for :func:`cleaning_run`."""
-    return read_csv_text(spark, path)
+def read_measurement_csv(spark: SparkSession, path: str, multi_line: bool = True) -> DataFrame:
+    """A measurement sheet export, ready for :func:`cleaning_run`.
+
+    Every column is read as text, '' kept apart from NULL; sample numbers and the two
+    times then get their types back.
+    """
+    text = read_csv_text(spark, path, multi_line, keep_empty=True)
+    types = {"sample_id": "bigint", "observed_at": "timestamp", "loaded_at": "timestamp"}
+    return text.withColumns({c: F.col(c).try_cast(t) for c, t in types.items() if c in text.columns})
 
 
 def _raw(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -159,7 +168,9 @@ def measurement_cleaning(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def species_sex_mass_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     """After repair: birds and mean body mass per (species, sex) as stored."""
-    cleaned = clean_measurements(_raw(spark, tables_dir))
+    raw = _raw(spark, tables_dir).select("species", "sex", parse_float("body_mass_g").alias("body_mass_g"))
+    filled = fit_mean_fill(raw, ["body_mass_g"], scale=MEAN_SCALE).transform(raw)
+    cleaned = fit_mode_repair(raw, ["species", "sex"]).transform(filled)
     return cleaned.groupBy("species", "sex").agg(
         F.count(F.lit(1)).alias("n"), F.avg(F.col("body_mass_g").cast("double")).alias("mean_body_mass_g")
     )
@@ -206,7 +217,7 @@ def measurement_profile_report(spark: SparkSession, tables_dir: str) -> DataFram
 def sentinel_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Missing markers per category column, on the raw table and after repair."""
     raw = _raw(spark, tables_dir)
-    cleaned = clean_measurements(raw)
+    cleaned = category_mode_repair(spark, tables_dir)
     before = profiling.marker_counts(raw, CATEGORY_COLUMNS).withColumn("stage", F.lit("raw"))
     after = profiling.marker_counts(cleaned, CATEGORY_COLUMNS).withColumn("stage", F.lit("repaired"))
     return before.unionByName(after).select(
@@ -216,7 +227,7 @@ def sentinel_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def repaired_value_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Frequencies of each category value after the sentinel repair."""
-    return profiling.long_value_counts(clean_measurements(_raw(spark, tables_dir)), CATEGORY_COLUMNS)
+    return profiling.long_value_counts(category_mode_repair(spark, tables_dir), CATEGORY_COLUMNS)
 
 
 def repaired_describe_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -327,16 +338,28 @@ def measurement_column_profile(spark: SparkSession, tables_dir: str) -> DataFram
     return profiling.full_column_profile(_raw(spark, tables_dir))
 
 
+def row_digest(df: DataFrame) -> Column:
+    """SHA-256 of a whole row. Each value is led by its length, so NULL differs from ''
+    and no text can pass for a column boundary."""
+    values = [
+        F.unix_micros(c).cast("string") if df.schema[c].dataType == T.TimestampType() else F.col(c).cast("string")
+        for c in df.columns
+    ]
+    marked = [F.coalesce(F.concat(F.length(v).cast("string"), F.lit(":"), v), F.lit("-")) for v in values]
+    return F.sha2(F.concat(*marked), 256)
+
+
 def repeat_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How much of the sheets is repeated: exact copies of rows, and samples sent again.
 
     One row: ``n_rows``; ``n_distinct_rows``; ``n_repeated_rows`` (rows that are an
     exact copy of an earlier row); ``n_samples`` (distinct sample_id);
-    ``n_resent_samples`` (sample_ids with more than one distinct row). Rows are
-    first counted per distinct row, map-side, so copies never reach one task.
+    ``n_resent_samples`` (sample_ids with more than one distinct row). Only each row's
+    sample_id and digest are shuffled, and copies are counted before that, so neither
+    long remarks nor a sample sent very often weigh on one task.
     """
     raw = _raw(spark, tables_dir)
-    rows = raw.groupBy(*[F.col(f"`{c}`") for c in raw.columns]).agg(F.count(F.lit(1)).alias("copies"))
+    rows = raw.groupBy("sample_id", row_digest(raw).alias("digest")).agg(F.count(F.lit(1)).alias("copies"))
     per_sample = rows.groupBy("sample_id").agg(F.count(F.lit(1)).alias("versions"), F.sum("copies").alias("rows"))
     return per_sample.agg(
         F.coalesce(F.sum("rows"), F.lit(0)).cast("bigint").alias("n_rows"),

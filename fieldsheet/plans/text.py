@@ -69,6 +69,33 @@ def lines_with_pair(spark: SparkSession, tables_dir: str) -> DataFrame:
     return filter_contains(table_lines(spark, tables_dir), PAIR_NEEDLE)
 
 
+def count_words(texts: DataFrame, column: str = "body") -> DataFrame:
+    """Per distinct word, its occurrences and the texts that hold it: ``word, n, n_files``.
+
+    A word is a longest run of characters other than space, tab and line breaks, compared
+    exactly. Each text gives its words, then its distinct words, so one aggregate with a
+    map-side partial step counts both.
+    """
+    words = F.filter(F.split(F.col(column), "[ \\t\\n\\r]+"), lambda w: w != "")
+    seen = texts.select(words.alias("words")).select(
+        F.inline(
+            F.concat(
+                F.transform("words", lambda w: F.struct(w.alias("word"), F.lit(1).alias("n"), F.lit(0).alias("n_files"))),
+                F.transform(
+                    F.array_distinct("words"),
+                    lambda w: F.struct(w.alias("word"), F.lit(0).alias("n"), F.lit(1).alias("n_files")),
+                ),
+            )
+        )
+    )
+    return seen.groupBy("word").agg(F.sum("n").alias("n"), F.sum("n_files").alias("n_files"))
+
+
+def word_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How often each word occurs in the stored files, and in how many of them."""
+    return count_words(read_table(spark, tables_dir, TEXT_FILES))
+
+
 # ---------------------------------------------------------------- the same results in DuckDB SQL (tests compare)
 
 # Lines of every body: split at CR LF, lone CR or LF after dropping one final break.
@@ -90,3 +117,9 @@ def _needle_sql(needles: list[str], with_total: bool) -> str:
 TEXT_LINE_COUNTS_SQL = _needle_sql(REPORT_NEEDLES, True)
 SHARED_SCAN_COUNTS_SQL = _needle_sql(SHARED_SCAN_NEEDLES, False)
 LINES_WITH_PAIR_SQL = f"SELECT value FROM ({LINES_SQL}) WHERE contains(value, '{PAIR_NEEDLE}')"
+
+WORD_COUNTS_SQL = (
+    "WITH files AS (SELECT row_number() OVER () AS file, body FROM text_files), "
+    "words AS (SELECT file, unnest(regexp_split_to_array(body, '[ \\t\\n\\r]+')) AS word FROM files) "
+    "SELECT word, count(*) AS n, count(DISTINCT file) AS n_files FROM words WHERE word <> '' GROUP BY word"
+)

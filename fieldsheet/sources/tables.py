@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 MEASUREMENTS = "bird_measurements"
 MANIFEST = "passenger_manifest"
 TEXT_FILES = "text_files"
+RANGES = "measurement_ranges"
 
 
 def table_path(tables_dir: str, name: str) -> str:

@@ -2,8 +2,7 @@
 
 A complete-mode aggregate emits its full, small result every micro-batch. Each
 snapshot is written to ``<output>/epoch=<n>``; rewriting the same epoch after a
-retry replaces it, so readers always see whole snapshots, and the newest epoch is
-the current answer.
+retry replaces it. Readers take the newest epoch whose write has finished.
 """
 
 from __future__ import annotations
@@ -11,7 +10,7 @@ from __future__ import annotations
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 
@@ -44,8 +43,21 @@ def start_snapshots(
     return writer.start()
 
 
+def finished_epochs(spark: SparkSession, output: str) -> list[int]:
+    """Epochs under ``output`` whose write has finished, which Spark marks with a ``_SUCCESS`` file."""
+    marks = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{output}/epoch=*/_SUCCESS")
+    found = marks.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).globStatus(marks)
+    return [int(f.getPath().getParent().getName().removeprefix("epoch=")) for f in found or []]
+
+
+def read_epoch(spark: SparkSession, output: str, epoch: int, schema: T.StructType | None = None) -> DataFrame:
+    reader = spark.read.schema(schema) if schema else spark.read
+    return reader.parquet(f"{output}/epoch={epoch:012d}")
+
+
 def latest_snapshot(spark: SparkSession, output: str) -> DataFrame:
-    """The newest published snapshot under ``output``."""
-    snapshots = spark.read.parquet(output)
-    newest = snapshots.agg(F.max("epoch")).first()[0]
-    return snapshots.filter(F.col("epoch") == F.lit(newest)).drop("epoch")
+    """The newest finished snapshot under ``output``."""
+    epochs = finished_epochs(spark, output)
+    if not epochs:
+        raise FileNotFoundError(f"no finished snapshot under {output}")
+    return read_epoch(spark, output, max(epochs))

@@ -9,7 +9,7 @@ import tempfile
 import pytest
 from pyspark.sql import SparkSession
 
-TABLES = ["bird_measurements", "passenger_manifest", "text_files"]
+TABLES = ["bird_measurements", "passenger_manifest", "text_files", "measurement_ranges"]
 
 
 def data_root() -> str:

@@ -188,3 +188,30 @@ def test_exploration_job_writes_report_and_summary(spark, sf_dir, tmp_path):
     sections = {r["section"] for r in spark.read.parquet(report).collect()}
     assert {"pclass_value", "parents_children_distinct", "survival", "survivors_under_20", "deaths_under_20"} <= sections
     assert spark.read.parquet(summary).count() == 6
+
+
+def test_scaled_fit_reports_its_scaler_and_is_optimal(spark, sf_dir, trained):
+    rows = modelling.scaled_model_coefficients(spark, sf_dir).collect()
+    train = [(r["label"], list(r["features"])) for r in trained.train.select("label", "features").collect()]
+    x = np.array([f for _, f in train])
+    for r in rows:
+        if r["slot"] < 0:
+            assert r["scale_mean"] is None and r["scale_std"] is None
+        else:
+            assert r["scale_mean"] == pytest.approx(x[:, r["slot"]].mean(), rel=1e-6)
+            assert r["scale_std"] == pytest.approx(x[:, r["slot"]].std(ddof=1), rel=1e-6)
+    assert len(rows) == len({label for label, _ in train}) * 7
+
+
+def test_unkeyed_split_covers_the_training_table(spark, sf_dir):
+    sides = {r["is_test"]: r["count"] for r in modelling.unkeyed_random_split(spark, sf_dir).groupBy("is_test").count().collect()}
+    total = modelling.labeled_raw(spark, sf_dir).count()
+    assert sum(sides.values()) == total
+    assert abs(sides[True] / total - 0.2) < 0.03
+
+
+def test_classifier_evaluation_counts_every_row(spark, sf_dir):
+    row = modelling.species_classifier_evaluation(spark, sf_dir).first()
+    raw = spark.read.parquet(f"{sf_dir}/bird_measurements.parquet")
+    assert row["n_train"] + row["n_test"] + row["n_set_aside"] == raw.count()
+    assert 0.5 < row["weighted_precision"] <= 1

@@ -39,3 +39,22 @@ def test_line_counts_read_the_bodies_once_and_shuffle_one_row_per_task(spark, sf
     plan = _plan(text.text_line_counts(spark, sf_dir))
     assert plan.count("FileScan parquet") == 1
     assert plan.count("Exchange SinglePartition") == 1
+
+
+def test_preview_returns_stored_rows(spark, sf_dir):
+    preview = manifest.manifest_preview(spark, sf_dir)
+    stored = spark.read.parquet(f"{sf_dir}/passenger_manifest.parquet")
+    assert preview.count() == 20
+    assert preview.exceptAll(stored).count() == 0
+
+
+def test_category_reports_read_no_measurements(spark, sf_dir):
+    for job in (measurements.sentinel_audit, measurements.repaired_value_counts):
+        plan = _plan(job(spark, sf_dir))
+        assert "species" in plan and "body_mass_g" not in plan and "culmen" not in plan
+
+
+def test_empty_manifest_reports_zeros(spark, sf_dir):
+    empty = spark.read.parquet(f"{sf_dir}/passenger_manifest.parquet").limit(0)
+    found = {(r["section"], r["n"]) for r in manifest.exploration_report(empty).collect()}
+    assert found == {(section, 0) for section in manifest.SINGLE_NUMBERS}

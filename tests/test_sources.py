@@ -49,3 +49,11 @@ def test_text_lines_follow_lf_crlf_and_lone_cr(spark, tmp_path):
     assert from_files == want
     assert from_table == want
     assert os.listdir(folder)
+
+
+def test_quoted_empty_fields_stay_apart_from_missing_ones(spark, tmp_path):
+    out = str(tmp_path / "export")
+    rows = [("1", "", None), ("2", None, ""), ("3", "two\nlines", 'a "quote", and a comma')]
+    write_csv(spark.createDataFrame(rows, "id string, a string, b string"), out)
+    assert sorted(map(tuple, read_csv_text(spark, out, keep_empty=True).collect())) == rows
+    assert sorted(map(tuple, read_csv_text(spark, out).collect()))[:2] == [("1", None, None), ("2", None, None)]

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from fieldsheet.plans import inventory, manifest, measurements, modelling, text
+from fieldsheet.plans import inventory, manifest, measurements, modelling, sheet_quality, text
 from tests.conftest import assert_same_rows
 
 CASES = [
@@ -56,6 +56,10 @@ CASES = [
     (measurements.repaired_describe_summary, measurements.REPAIRED_DESCRIBE_SUMMARY_SQL),
     (measurements.measurement_column_profile, measurements.MEASUREMENT_COLUMN_PROFILE_SQL),
     (measurements.repeat_audit, measurements.REPEAT_AUDIT_SQL),
+    (sheet_quality.late_row_profile, sheet_quality.LATE_ROW_PROFILE_SQL),
+    (sheet_quality.measurement_outlier_counts, sheet_quality.MEASUREMENT_OUTLIER_COUNTS_SQL),
+    (sheet_quality.observer_bias_report, sheet_quality.OBSERVER_BIAS_REPORT_SQL),
+    (text.word_counts, text.WORD_COUNTS_SQL),
 ]
 
 
