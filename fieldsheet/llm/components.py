@@ -14,7 +14,7 @@ def connected_components(links: DataFrame, a: str, b: str) -> DataFrame:
     Each round first links every node's larger neighbours to its smallest neighbour, then
     its smaller neighbours and itself to the smallest. The number of rounds grows with the
     logarithm of the graph, not with its longest path. Each round is written to the
-    checkpoint folder, so a lost executor costs one round at most. Nodes without links,
+    checkpoint directory, so a lost executor costs one round at most. Nodes without links,
     NULLs and links of a node with itself are left out.
     """
     edges = links.where(F.col(a) != F.col(b)).select(F.greatest(a, b).alias("u"), F.least(a, b).alias("v"))

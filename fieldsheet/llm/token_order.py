@@ -133,17 +133,17 @@ def training_order(sequences: DataFrame, key: int, per_shard: int) -> DataFrame:
     return placed.repartitionByRange("shard").sortWithinPartitions("slot")
 
 
-def write_shards(ordered: DataFrame, folder: str) -> DataFrame:
+def write_shards(ordered: DataFrame, directory: str) -> DataFrame:
     """Write each shard as one file of equally long records; return ``shard``, ``path`` and ``records``.
 
-    ``folder`` is a path or URI that every executor can write. A file gets its name when
+    ``directory`` is a path or URI that every executor can write. A file gets its name when
     it is complete, so a task that is lost and run again leaves whole shards only.
     """
 
     def write(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         from pyarrow import fs
 
-        store, root = fs.FileSystem.from_uri(folder) if "://" in folder else (fs.LocalFileSystem(), folder)
+        store, root = fs.FileSystem.from_uri(directory) if "://" in directory else (fs.LocalFileSystem(), directory)
         store.create_dir(root, recursive=True)
         shard, out, count, partial = None, None, 0, ""
 
@@ -175,7 +175,7 @@ def tokenize_in_training_order(
     """Pack the texts of ``docs`` into token sequences and place them in training order.
 
     ``rank_file`` is a byte-pair rank file of fewer than 65,536 ids; by default the
-    multilingual one in the folder that TOKENIZER_DIR names. The first free id ends a text.
+    multilingual one in the directory that TOKENIZER_DIR names. The first free id ends a text.
     """
     with open(rank_file or os.path.join(os.environ["TOKENIZER_DIR"], RANK_FILE), "rb") as f:
         ranks = f.read()
