@@ -2,7 +2,7 @@
 
 A global position (1, 2, 3, ...) is computed without gathering the table into one
 task: Spark range-partitions and sorts the rows, each row is tagged with its partition
-and its place in it, the tagged rows are written once to the checkpoint folder so
+and its place in it, the tagged rows are written once to the checkpoint directory so
 every later read sees the same tags, each partition's row count gives its starting
 offset, and the offsets (one row per partition, a bound known in advance)
 are broadcast back.

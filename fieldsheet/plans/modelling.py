@@ -5,7 +5,7 @@ all present. Category dictionaries are learnt on usable rows; rows are split 80/
 by a hash of their sample number, so copies of a sample stay on one side and the
 split does not depend on partitioning. The classifier is a scaler feeding
 multinomial logistic regression, fitted on training rows only. The training rows
-are written once as a table in the shared checkpoint folder before fitting, which
+are written once as a table in the shared checkpoint directory before fitting, which
 cuts the lineage of the cleaning steps: the optimiser's many passes, the test rows
 and any lost executor read that table instead of recomputing the repair.
 """
@@ -155,7 +155,7 @@ class TrainedClassifier:
 
 def split_labeled(data: SpeciesData) -> DataFrame:
     """The unscaled training table with each row's side of the split, written once
-    as a table under the checkpoint folder."""
+    as a table under the checkpoint directory."""
     flag = splitting.is_test_row("sample_id", SPLIT_SEED, TEST_FRACTION)
     return materialize(labeled_raw_rows(data).withColumn("is_test", flag), "split-training-rows")
 
@@ -365,7 +365,7 @@ def write_unlabeled_predictions(spark: SparkSession, tables_dir: str, output_pat
 
 
 def unlabeled_species_predictions(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Predicted species of rows without one, written to a new table under the checkpoint folder."""
+    """Predicted species of rows without one, written to a new table under the checkpoint directory."""
     return write_unlabeled_predictions(spark, tables_dir, scratch_path(spark, "unlabeled-predictions"))
 
 

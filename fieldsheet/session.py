@@ -11,11 +11,11 @@ from pyspark.sql import DataFrame, SparkSession
 
 
 def checkpoint_root(spark: SparkSession) -> str:
-    """Return the shared folder for checkpoints and intermediate tables.
+    """Return the shared directory for checkpoints and intermediate tables.
 
-    The folder comes from ``spark.checkpoint.dir``. On a cluster it must be set to a
-    folder every executor can reach; a job refuses to guess one. Only a local-mode
-    session without the setting gets a fresh private temporary folder.
+    The directory comes from ``spark.checkpoint.dir``. On a cluster it must be set to a
+    directory every executor can reach; a job refuses to guess one. Only a local-mode
+    session without the setting gets a fresh private temporary directory.
     """
     sc = spark.sparkContext
     root = spark.conf.get("spark.checkpoint.dir", None) or sc.getConf().get("spark.checkpoint.dir", None)
@@ -27,19 +27,19 @@ def checkpoint_root(spark: SparkSession) -> str:
     if current:
         return current.rstrip("/")
     if not sc.master.startswith("local"):
-        raise RuntimeError("set spark.checkpoint.dir to a folder shared by all executors")
+        raise RuntimeError("set spark.checkpoint.dir to a directory shared by all executors")
     root = tempfile.mkdtemp(prefix="fieldsheet-")
     sc.setCheckpointDir(root)
     return root
 
 
 def scratch_path(spark: SparkSession, name: str) -> str:
-    """A new, unused path under the checkpoint folder for one run of one job."""
+    """A new, unused path under the checkpoint directory for one run of one job."""
     return f"{checkpoint_root(spark)}/{name}-{uuid.uuid4().hex[:12]}"
 
 
 def materialize(df: DataFrame, name: str) -> DataFrame:
-    """Write ``df`` as a parquet table under the checkpoint folder and read it back.
+    """Write ``df`` as a parquet table under the checkpoint directory and read it back.
 
     This cuts the lineage: later passes (an optimiser's iterations, a second use of
     a sorted order) and any lost executor read the written table instead of

@@ -19,7 +19,7 @@ _EMPTY = "\x00empty\x00"
 
 
 def read_csv_text(spark: SparkSession, path: str, multi_line: bool = True, keep_empty: bool = False) -> DataFrame:
-    """Read a headed CSV file or folder; every column is a nullable string.
+    """Read a headed CSV file or directory; every column is a nullable string.
 
     Column names come from the header line in order. A short line gets NULL for the
     missing fields and extra fields are dropped. An empty field becomes NULL, and so does

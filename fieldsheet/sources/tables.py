@@ -1,4 +1,4 @@
-"""Named parquet tables under one folder."""
+"""Named parquet tables under one directory."""
 
 from __future__ import annotations
 

@@ -37,18 +37,18 @@ def test_csv_round_trip_keeps_text_and_turns_empty_into_null(spark, tmp_path):
 
 
 def test_text_lines_follow_lf_crlf_and_lone_cr(spark, tmp_path):
-    folder = tmp_path / "files"
-    folder.mkdir()
+    directory = tmp_path / "files"
+    directory.mkdir()
     bodies = {"a": b"l1\r\nl2\rl3\n\nl5", "b": b"", "c": b"x\n", "d": b"\n", "e": b"  \n\t\r\n"}
     for name, data in bodies.items():
-        (folder / f"{name}.txt").write_bytes(data)
-    from_files = sorted(r[0] for r in read_lines(spark, str(folder)).collect())
+        (directory / f"{name}.txt").write_bytes(data)
+    from_files = sorted(r[0] for r in read_lines(spark, str(directory)).collect())
     table = spark.createDataFrame([(k, v.decode()) for k, v in bodies.items()] + [("n", None)], "file_id string, body string")
     from_table = sorted(r[0] for r in bodies_to_lines(table).collect())
     want = sorted(["l1", "l2", "l3", "", "l5", "x", "", "  ", "\t"])
     assert from_files == want
     assert from_table == want
-    assert os.listdir(folder)
+    assert os.listdir(directory)
 
 
 def test_quoted_empty_fields_stay_apart_from_missing_ones(spark, tmp_path):
