@@ -5,11 +5,15 @@ The classifier therefore minimises the non-negative positive-unlabelled risk: th
 unlabelled texts as negatives, less the part that the toxic texts hidden among them add,
 which the class prior tells. Where that difference falls below zero the fit is memorising
 its positives, and the step is taken back.
+
+A text is known by its words and by the stems that several of them share, so insults are
+also recognised in endings that no training text had.
 """
 
 from __future__ import annotations
 
 import re
+from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -22,18 +26,31 @@ from fieldsheet.session import materialize
 from fieldsheet.sources import read_table
 
 WORD = re.compile(r"[^\W\d_]+")
+#: Lengths of the word beginnings that count beside whole words.
+STEMS = (4, 5, 6, 7)
 
 
 @dataclass
 class ToxicityModel:
-    """Weight of each known word, applied once for each text that holds it."""
+    """Weight of each known word or stem, applied once for each text that holds it."""
 
     weights: dict[str, float]
     bias: float
 
 
-def _word_set(text: str | None) -> set[str]:
-    return set(WORD.findall(text.lower())) if text else set()
+def text_features(text: str | None) -> set[str]:
+    """Words of a text, and the stems that several of them share."""
+    found = set(WORD.findall(text.lower())) if text else set()
+    stems = Counter(w[:n] for n in STEMS for w in found if len(w) >= n)
+    return found.union(s + "-" for s, n in stems.items() if n > 1)
+
+
+def _features(text: Column | str) -> Column:
+    @F.pandas_udf("array<string>")
+    def found(batch: pd.Series) -> pd.Series:
+        return batch.map(lambda t: list(text_features(t)))
+
+    return found(text)
 
 
 def _sigmoid(x: np.ndarray) -> np.ndarray:
@@ -114,7 +131,7 @@ def train_toxicity_model(
     part = F.pmod(F.xxhash64(F.lit(seed), "k"), F.lit(1 << 30)) / float(1 << 30)
     toxic = marks.where("mark = 1").where(part < most_positive / max(counted["toxic"], 1)).select("k").distinct()
     texts = docs.select(F.col(key).alias("k"), F.col(text).alias("t")).where("t IS NOT NULL")
-    words = F.array_distinct(F.split(F.lower("t"), r"[^\p{L}]+"))
+    words = _features("t")
     positive = texts.join(F.broadcast(toxic), "k").select(F.lit(True).alias("positive"), words.alias("words"))
     rest = texts.where(part < most_unlabelled / max(total, 1)).join(marks, "k", "left_anti")
     sample = materialize(positive.union(rest.select(F.lit(False), words)), "toxicity-sample")
@@ -131,7 +148,7 @@ def toxicity(model: ToxicityModel, text: Column | str) -> Column:
     def score(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
         weight = model.weights.get
         for batch in batches:
-            margins = [model.bias + sum(weight(w, 0.0) for w in _word_set(t)) for t in batch]
+            margins = [model.bias + sum(weight(w, 0.0) for w in text_features(t)) for t in batch]
             yield pd.Series(_sigmoid(np.array(margins, float)))
 
     return score(text)

@@ -160,3 +160,16 @@ def test_secrets_by_pattern_and_by_character_statistics(spark):
     assert found[201] == [("assign", 17, 35)]
     assert found[202] == [("access", 0, 20)] and found[203] == [("hex", 0, 32)]
     assert all(found[i] == [] for i in range(204, 204 + len(ODD_TEXTS)))
+
+
+def test_shared_stems_tell_toxic_words_in_new_endings():
+    # invented words; "grumb" stands for an insult that is inflected
+    rng = random.Random(6)
+    plain = [a + b + c for a in ("lor", "tim", "sed", "pal") for b in "aeio" for c in ("va", "no", "sk")]
+    clean = [_prose(plain, 8, rng) for _ in range(400)]
+    toxic = [f"{_prose(plain, 8, rng)} grumb{a}o grumb{b}a" for a in "bcdf" for b in "klmn"]
+    model = toxicity.fit_positive_unlabelled(*([toxicity.text_features(t) for t in side] for side in (toxic, clean)), 0.1)
+    margin = lambda text: model.bias + sum(model.weights.get(w, 0.0) for w in toxicity.text_features(text))
+    ordinary = _prose(plain, 8, rng)
+    assert margin(f"{ordinary} grumbix grumbex") > 0 > margin(f"{ordinary} grumbix")
+    assert toxicity.text_features(None) == toxicity.text_features("") == set()
