@@ -166,9 +166,11 @@ def test_shared_stems_tell_toxic_words_in_new_endings():
     # invented words; "grumb" stands for an insult that is inflected
     rng = random.Random(6)
     plain = [a + b + c for a in ("lor", "tim", "sed", "pal") for b in "aeio" for c in ("va", "no", "sk")]
-    clean = [_prose(plain, 8, rng) for _ in range(400)]
-    toxic = [f"{_prose(plain, 8, rng)} grumb{a}o grumb{b}a" for a in "bcdf" for b in "klmn"]
-    model = toxicity.fit_positive_unlabelled(*([toxicity.text_features(t) for t in side] for side in (toxic, clean)), 0.1)
+    ending = lambda: "".join(rng.choice("abcdefghiklmnoprstuv") for _ in range(3))
+    insult = lambda: f"{_prose(plain, 8, rng)} grumb{ending()} grumb{ending()}"
+    unlabelled = [insult() if i % 10 == 0 else _prose(plain, 8, rng) for i in range(400)]  # a tenth of them is toxic, unmarked
+    sides = [[toxicity.text_features(t) for t in texts] for texts in ([insult() for _ in range(40)], unlabelled)]
+    model = toxicity.fit_positive_unlabelled(*sides, 0.1)
     margin = lambda text: model.bias + sum(model.weights.get(w, 0.0) for w in toxicity.text_features(text))
     ordinary = _prose(plain, 8, rng)
     assert margin(f"{ordinary} grumbix grumbex") > 0 > margin(f"{ordinary} grumbix")
