@@ -63,13 +63,12 @@ def test_cleaning_job_from_a_csv_export_matches_the_table_job(spark, sf_dir, tmp
     text_only = raw.select(*[F.col(c).cast("string").alias(c) for c in raw.columns])
     write_csv(text_only, str(tmp_path / "sheets"))
     run = cleaning_run(read_measurement_csv(spark, str(tmp_path / "sheets")))
-    # The CSV export turns '' into NULL; apply the same to the stored rows before comparing.
-    expected = clean_measurements(text_only.select(*[F.nullif(F.col(c), F.lit("")).alias(c) for c in text_only.columns]))
+    expected = clean_measurements(raw)  # quoted empty fields, ids and timestamps come back as they were
     key = lambda r: repr(tuple(r))
     assert sorted(run.cleaned.collect(), key=key) == sorted(expected.collect(), key=key)
     audit = {r["column_name"]: r["n"] for r in run.audit.collect()}
-    nulls = {r["column_name"]: r["n_null"] for r in run.null_counts.collect()}
-    assert audit == {c: nulls[c] for c in ["species", "island", "sex"]}
+    rows = expected.collect()
+    assert audit == {c: sum(r[c] in (None, "") for r in rows) for c in ["species", "island", "sex"]}
     assert {r["column_name"] for r in run.cardinality.collect()} == {"species", "island", "sex"}
     assert sum(r["n"] for r in run.value_counts.collect()) == 3 * raw.count()
 
