@@ -43,7 +43,7 @@ class _Page(HTMLParser):
 
     def __init__(self) -> None:
         super().__init__(convert_charrefs=True)
-        self.open: list[list] = []  # tag, hidden, in main text, subtree content, index of its first block
+        self.open: list[list] = []  # tag, hidden, in main text, subtree content, index of its first block, holds main text
         self.blocks: list[tuple[str, list[int]]] = []
         self.piece: list[str] = []
 
@@ -54,14 +54,16 @@ class _Page(HTMLParser):
             self.blocks.append((text, []))
 
     def _close(self) -> None:
-        tag, hidden, main, content, first = self.open.pop()
+        tag, hidden, main, content, first, holds = self.open.pop()
         if tag in BLOCKS:
             self._end_block()
         own = xxhash.xxh64_intdigest("\x1f".join([tag, *content])) & (1 << 63) - 1
         if self.open:
             self.open[-1][3].append(str(own))
-        # an article's own paragraphs may be quoted on other pages; they are no template
-        if not hidden and tag in BLOCKS and not main:
+            self.open[-1][5] |= holds or (main and not hidden)
+        # an article's own paragraphs may be quoted on other pages, and what encloses an article
+        # recurs with every copy of it; neither is template
+        if not hidden and tag in BLOCKS and not main and not holds:
             for _, around in self.blocks[first:]:
                 around.append(own)
 
@@ -85,7 +87,7 @@ class _Page(HTMLParser):
         named = " ".join(v for k, v in attrs if v and k in ("class", "id", "role"))
         main = up_main or tag in ("article", "main")
         hidden = up_hidden or tag in NOT_TEXT or (tag == "header" and not up_main) or (tag not in ("html", "body", "article", "main") and bool(BESIDE.search(named)))
-        self.open.append([tag, hidden, main, [named], len(self.blocks)])
+        self.open.append([tag, hidden, main, [named], len(self.blocks), False])
 
     def handle_endtag(self, tag: str) -> None:
         if any(o[0] == tag for o in self.open):
@@ -119,8 +121,9 @@ def extract_main_text(pages: DataFrame, html: str, url: str, key: str, least_pag
 
     White space inside a block becomes one space, and blocks are joined by an empty line.
     An element is template if its whole subtree occurs on ``least_pages`` or more pages of
-    the same host. Articles and what lies in them are never taken for template, so copied
-    articles stay. NULL or empty pages, and pages without main text, give an empty text.
+    the same host. Pages with the same text, such as one page under several addresses, count
+    once. Articles, what lies in them and what encloses them are never taken for template,
+    so copied articles stay. NULL or empty pages, and pages without main text, give an empty text.
     """
 
     @F.pandas_udf("array<struct<text: string, around: array<long>>>")
@@ -129,12 +132,13 @@ def extract_main_text(pages: DataFrame, html: str, url: str, key: str, least_pag
             yield pd.Series([[{"text": t, "around": a} for t, a in page_blocks(h)] for h in batch])
 
     host = F.lower(F.regexp_extract(F.coalesce(F.col(url), F.lit("")), r"^[A-Za-z][A-Za-z0-9+.-]*://([^/?#]*)", 1))
-    # equal pages share a template, so a hash of the page can stand for it; parsing twice saves a written copy
+    # equal rows share a template, so a hash of the row can stand for it; parsing twice saves a written copy
     row = F.xxhash64(key, url, html)
-    parsed = pages.select(F.col(key).alias("id"), F.col(url).alias("url"), host.alias("host"), row.alias("row"), parse(html).alias("blocks"))
+    parsed = pages.select(F.col(key).alias("id"), F.col(url).alias("url"), F.xxhash64(host).alias("host"), row.alias("row"), parse(html).alias("blocks"))
     around = F.array_distinct(F.flatten(F.transform("blocks", lambda b: b["around"])))
-    subtrees = parsed.select("row", "host", F.explode(around).alias("tree"))
-    recurring = subtrees.groupBy("host", "tree").agg(F.count("*").alias("n")).where(F.col("n") >= least_pages)
+    content = F.xxhash64(F.transform("blocks", lambda b: b["text"]))
+    subtrees = parsed.select("row", "host", content.alias("content"), F.explode(around).alias("tree"))
+    recurring = subtrees.groupBy("host", "tree").agg(F.count_distinct("content").alias("n")).where(F.col("n") >= least_pages)
     template = subtrees.join(recurring, ["host", "tree"]).groupBy("row").agg(F.collect_set("tree").alias("template"))
     kept = F.filter("blocks", lambda b: ~F.arrays_overlap(b["around"], F.coalesce("template", F.array().cast("array<long>"))))
     text = F.array_join(F.transform(kept, lambda b: b["text"]), "\n\n")

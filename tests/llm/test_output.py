@@ -96,3 +96,14 @@ def test_template_goes_and_articles_stay(spark):
     assert got[3] == "A & B 3\n\nFirst line goes on\n\nQuoted everywhere.\n\nOwn note 3"
     assert got[14].startswith("Shop now\n\nOnly today\n\nA & B 14")
     assert (got[12], got[13], got[15]) == ("", "", "a < b c")
+
+
+def test_copies_of_a_page_keep_their_text(spark):
+    # made-up pages: one story under a dozen addresses, with and without an article element
+    story = "<p>It rained.</p><p>The river rose.</p>"
+    page = lambda i, body: f"<html><head><link href='?from={i}'></head><body>{body}</body></html>"
+    rows = [(i, f"https://a.example/?from={i}", page(i, f"<div><article>{story}</article></div>")) for i in range(12)]
+    rows += [(20 + i, f"https://b.example/?from={i}", page(i, f"<div>{story}</div>")) for i in range(12)]
+    rows += [(40 + i, f"https://c.example/{i}", page(i, f"<div><main>{story}</main></div><p>Visit {i}</p>")) for i in range(12)]
+    got = {r["id"]: r["text"] for r in site_templates.extract_main_text(spark.createDataFrame(rows, "k long, u string, h string"), "h", "u", "k").collect()}
+    assert all(text == "It rained.\n\nThe river rose." + (f"\n\nVisit {i - 40}" if i >= 40 else "") for i, text in got.items())
