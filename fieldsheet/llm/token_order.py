@@ -14,6 +14,7 @@ import re
 import uuid
 from collections.abc import Iterator
 from functools import lru_cache
+from urllib.parse import unquote
 
 import numpy as np
 import pandas as pd
@@ -21,7 +22,7 @@ from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from fieldsheet.session import materialize
+from fieldsheet.session import full_uri, materialize, scratch_path
 from fieldsheet.sources import read_table
 
 #: How the public rank files split a text before merging bytes.
@@ -133,6 +134,15 @@ def training_order(sequences: DataFrame, key: int, per_shard: int) -> DataFrame:
     return placed.repartitionByRange("shard").sortWithinPartitions("slot")
 
 
+def _store(directory: str) -> tuple:
+    """File system of a path or URI, and the path within it."""
+    from pyarrow import fs
+
+    if directory.startswith("file:"):
+        return fs.LocalFileSystem(), unquote(re.sub("^file:/+", "/", directory))
+    return fs.FileSystem.from_uri(directory) if "://" in directory else (fs.LocalFileSystem(), directory)
+
+
 def write_shards(ordered: DataFrame, directory: str) -> DataFrame:
     """Write each shard as one file of equally long records; return ``shard``, ``path`` and ``records``.
 
@@ -141,9 +151,7 @@ def write_shards(ordered: DataFrame, directory: str) -> DataFrame:
     """
 
     def write(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        from pyarrow import fs
-
-        store, root = fs.FileSystem.from_uri(directory) if "://" in directory else (fs.LocalFileSystem(), directory)
+        store, root = _store(directory)
         store.create_dir(root, recursive=True)
         shard, out, count, partial = None, None, 0, ""
 
@@ -169,6 +177,29 @@ def write_shards(ordered: DataFrame, directory: str) -> DataFrame:
     return ordered.select("shard", "tokens").mapInPandas(write, "shard long, path string, records long")
 
 
+def read_shards(shards: DataFrame, directory: str, length: int, per_shard: int) -> DataFrame:
+    """Return ``slot``, ``shard``, ``position``, ``tokens`` and ``path`` of every record in the files of ``shards``.
+
+    ``shards`` is what :func:`write_shards` returned for ``directory``, as a written table.
+    """
+
+    def read(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        store, _ = _store(directory)
+        for batch in batches:
+            for shard, path, records in zip(batch["shard"], batch["path"], batch["records"]):
+                with store.open_input_stream(path) as file:
+                    for at in range(0, records, 1024):
+                        data = file.read(2 * length * min(1024, records - at))
+                        position = np.arange(at, min(at + 1024, records))
+                        if len(data) != 2 * length * len(position):
+                            raise OSError(f"{path} is shorter than its {records} records")
+                        tokens = [data[i : i + 2 * length] for i in range(0, len(data), 2 * length)]
+                        yield pd.DataFrame({"slot": shard * per_shard + position, "shard": shard, "position": position, "tokens": tokens, "path": path})
+
+    spread = shards.repartition(max(1, shards.count()))  # the list is small, the files are not
+    return spread.mapInPandas(read, "slot long, shard long, position long, tokens binary, path string")
+
+
 def tokenize_in_training_order(
     docs: DataFrame, text: str, rank_file: str | None = None, length: int = 2048, key: int = 20240601, per_shard: int = 8192
 ) -> DataFrame:
@@ -184,11 +215,22 @@ def tokenize_in_training_order(
     return training_order(sequences, key, per_shard)
 
 
+def write_token_shards(docs: DataFrame, text: str, length: int = 2048, per_shard: int = 8192) -> DataFrame:
+    """Write the texts of ``docs`` as shard files in training order and return the records read from them.
+
+    The files lie in a new directory under the checkpoint directory and stay there; ``path`` names them.
+    """
+    spark = docs.sparkSession
+    ordered = tokenize_in_training_order(docs, text, length=length, per_shard=per_shard)
+    directory = full_uri(spark, scratch_path(spark, "token-shards"))
+    return read_shards(materialize(write_shards(ordered, directory), "shard-list"), directory, length, per_shard)
+
+
 def token_sequences(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Every document as token sequences in training order."""
-    return tokenize_in_training_order(read_table(spark, tables_dir, "documents"), "text")
+    """Every document in shard files of token sequences in training order."""
+    return write_token_shards(read_table(spark, tables_dir, "documents"), "text")
 
 
 def write_training_tokens(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Turn documents into token sequences in training order."""
-    return tokenize_in_training_order(docs, "text")
+    """Write documents to shard files of token sequences in training order."""
+    return write_token_shards(docs, "text")

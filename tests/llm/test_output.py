@@ -84,6 +84,24 @@ def test_token_shards_hold_every_text_once(spark, tmp_path):
     assert (ids != 256).sum() == sum(len(t.encode()) for t in texts if t)
 
 
+def test_training_tokens_are_read_from_written_shards(spark, tmp_path, monkeypatch):
+    # a small made-up vocabulary: every byte is a token
+    import base64
+
+    (tmp_path / token_order.RANK_FILE).write_bytes(b"\n".join(base64.b64encode(bytes([i])) + b" %d" % i for i in range(256)))
+    monkeypatch.setenv("TOKENIZER_DIR", str(tmp_path))
+    docs = spark.createDataFrame([("many words " * 400,)] * 20, "text string")
+    rows = token_order.write_training_tokens(spark, docs, "").orderBy("slot").collect()
+    assert [r["slot"] for r in rows] == list(range(len(rows))) and len(rows) >= 43
+    for r in rows:
+        with open(r["path"], "rb") as file:
+            file.seek(r["position"] * 4096)
+            assert file.read(4096) == r["tokens"]
+    ids = np.frombuffer(b"".join(r["tokens"] for r in rows), "<u2")
+    assert (ids != 256).sum() == 20 * 4400
+    assert token_order.write_training_tokens(spark, docs.limit(0), "").count() == 0
+
+
 def test_template_goes_and_articles_stay(spark):
     # made-up pages: one shared box, one shared article, text outside an article
     page = lambda i: (
