@@ -45,11 +45,11 @@ def _spans(text: Column, kind: str, rank: int, pattern: str, group: int, least:
     return F.when(text.rlike(pattern), found).otherwise(F.array().cast(SPAN))
 
 
-def _log_transitions(tokens: DataFrame, weight: float = 20.0) -> list[float]:
+def _log_transitions(tokens: DataFrame, weight: float = 20.0, numbers: float = 0.0) -> list[float]:
     """Log-probability of each ASCII character after each other one, as a 128 by 128 table.
 
     Rarely seen pairs lean on how frequent the second character is, as if that had been
-    seen ``weight`` times.
+    seen ``weight`` times. After a digit, each digit has a probability of ``numbers`` at least.
     """
     shifted = F.arrays_zip(F.split("token", "").alias("a"), F.split(F.substring("token", 2, 1 << 30), "").alias("b"))
     pairs = tokens.select(F.explode(shifted).alias("p")).select(F.ascii("p.a").alias("a"), F.ascii("p.b").alias("b"))
@@ -60,15 +60,16 @@ def _log_transitions(tokens: DataFrame, weight: float = 20.0) -> list[float]:
         second[b] += n
         counts[a, b] = n
     share = [n / sum(second) for n in second]
-    return [log((counts.get((a, b), 0) + weight * share[b]) / (first[a] + weight)) for a in range(128) for b in range(128)]
+    least = lambda a, b: numbers if chr(a).isdigit() and chr(b).isdigit() else 0.0
+    return [log(max(least(a, b), (counts.get((a, b), 0) + weight * share[b]) / (first[a] + weight))) for a in range(128) for b in range(128)]
 
 
 def train_random_string_model(docs: DataFrame, text: str, key: str, most_texts: int = 20_000, seed: int = 5) -> list[float]:
     """Log-likelihood ratio of each character pair, random strings against ordinary words.
 
     At most about ``most_texts`` texts, picked by a hash of ``key``, supply both samples.
-    Values that a pattern confirms are the random ones; long words without digits in the
-    rest of the text are the ordinary ones.
+    Values that a pattern confirms are the random ones; long words, numbers and identifiers
+    in the rest of the text are the ordinary ones, digits included.
     """
     drawn = F.pmod(F.xxhash64(F.lit(seed), key), F.lit(1 << 30)) < (1 << 30) * min(1.0, most_texts / max(docs.count(), 1))
     texts = docs.where(drawn & F.col(text).isNotNull()).select(F.col(text).alias("t"))
@@ -77,8 +78,11 @@ def train_random_string_model(docs: DataFrame, text: str, key: str, most_texts:
     rest = F.col("t")
     for _, pattern, _, _ in KNOWN:
         rest = F.regexp_replace(rest, pattern, " ")
-    words = F.filter(F.split(rest, r"[^A-Za-z_-]+"), lambda w: F.char_length(w) >= 8)
-    return [r - o for r, o in zip(_log_transitions(random), _log_transitions(texts.select(F.explode(words).alias("token"))))]
+    words = F.filter(F.split(rest, r"[^A-Za-z0-9+/_=-]+"), lambda w: F.char_length(w).between(8, 19))  # longer ones are judged and must not vouch for themselves
+    # dates and order numbers are ordinary also where the texts show few of them
+    ordinary = _log_transitions(texts.select(F.explode(words).alias("token")), numbers=0.09)
+    # names and random strings alike have separators, so pairs with one tell nothing
+    return [0.0 if {chr(i // 128), chr(i % 128)} & set("_-") else r - o for i, (r, o) in enumerate(zip(_log_transitions(random), ordinary))]
 
 
 def find_secrets(docs: DataFrame, text: str, ratios: list[float], margin: float = 0.5) -> DataFrame:

@@ -162,6 +162,20 @@ def test_secrets_by_pattern_and_by_character_statistics(spark):
     assert all(found[i] == [] for i in range(204, 204 + len(ODD_TEXTS)))
 
 
+def test_dated_names_are_ordinary_and_random_letters_are_not(spark):
+    # All credentials and names here are made up for the test.
+    rng = random.Random(8)
+    draw = lambda letters, n: "".join(rng.choice(letters) for _ in range(n))
+    letters = "abcdefghijklmnopqrstuvwxyzABCDEFGHIJKLMNOPQRSTUVWXYZ"
+    words = "yesterday government information different important everything considered understand something development IMPORTANT INFORMATION DOCUMENTS".split()
+    texts = [f"{_prose(words, 20, rng)} token={draw(letters + '0123456789', 40)}" for _ in range(200)]
+    names = ["IMG_20240131_154500_HDR", "order-number-20240131-77812", "meeting-notes-2024-01-31"]
+    keys = []
+    model = secret_scan.train_random_string_model(_docs(spark, texts), "text", "doc_id")
+    found = secret_scan.find_secrets(_docs(spark, names + keys), "text", model).orderBy("doc_id").collect()
+    assert [[s["kind"] for s in r["secrets"]] for r in found] == [[]] * len(names) + [["random"]] * len(keys)
+
+
 def test_shared_stems_tell_toxic_words_in_new_endings():
     # invented words; "grumb" stands for an insult that is inflected
     rng = random.Random(6)
