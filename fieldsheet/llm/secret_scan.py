@@ -21,8 +21,8 @@ KNOWN = [
     ("access", r"AKIA[A-Z0-9]+", 0, 16),
     ("hex", r"[0-9a-f]{32,}", 0, 32),
 ]
-#: Long tokens that may be random strings. Digits among letters keep most prose out at once.
-CANDIDATE = r"(?<![A-Za-z0-9+/_=-])(?=[A-Za-z+/_=-]*[0-9])[A-Za-z0-9+/_=-]{20,}"
+#: Long tokens that may be random strings.
+CANDIDATE = r"(?<![A-Za-z0-9+/_=-])[A-Za-z0-9+/_=-]{20,}"
 SPAN = "array<struct<start: int, rank: int, end: int, kind: string>>"
 
 

@@ -170,7 +170,7 @@ def test_dated_names_are_ordinary_and_random_letters_are_not(spark):
     words = "yesterday government information different important everything considered understand something development IMPORTANT INFORMATION DOCUMENTS".split()
     texts = [f"{_prose(words, 20, rng)} token={draw(letters + '0123456789', 40)}" for _ in range(200)]
     names = ["IMG_20240131_154500_HDR", "order-number-20240131-77812", "meeting-notes-2024-01-31"]
-    keys = []
+    keys = ["qXvZkJwTgBzRfHxLpQcVnKdW", "ZxQjWvKbGtXqPzLfRhJcVmYk"]
     model = secret_scan.train_random_string_model(_docs(spark, texts), "text", "doc_id")
     found = secret_scan.find_secrets(_docs(spark, names + keys), "text", model).orderBy("doc_id").collect()
     assert [[s["kind"] for s in r["secrets"]] for r in found] == [[]] * len(names) + [["random"]] * len(keys)
