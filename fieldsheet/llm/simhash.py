@@ -129,9 +129,13 @@ def near_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def keep_first_copies(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Keep one document of each near-duplicate group, the one with the smallest id."""
-    groups = near_duplicate_groups(docs.where("doc_id IS NOT NULL"), "text", "doc_id")
-    kept = groups.where("doc_id = component_id").select("doc_id").distinct()
-    order = Window.partitionBy("doc_id").orderBy(F.xxhash64("text"))
-    rank = "_copy_rank"
-    return docs.join(kept, "doc_id", "left_semi").withColumn(rank, F.row_number().over(order)).where(f"{rank} = 1").drop(rank)
+    """Keep one document of each near-duplicate group, the one with the smallest id.
+
+    Different texts are different documents even if they share an id or have none.
+    """
+    copy, rank = "_copy", "_copy_rank"
+    named = docs.withColumn(copy, F.struct("doc_id", F.xxhash64("text").alias("text")))
+    groups = near_duplicate_groups(named, "text", copy)
+    kept = groups.where(F.col(copy) == F.col("component_id")).select(copy).distinct()
+    order = Window.partitionBy(copy).orderBy(copy)
+    return named.join(kept, copy, "left_semi").withColumn(rank, F.row_number().over(order)).where(f"{rank} = 1").select(docs.columns)

@@ -96,6 +96,13 @@ def test_near_duplicate_groups_of_odd_texts(spark):
     assert simhash.near_duplicate_groups(twice.limit(0), "text", "doc_id").count() == 0
 
 
+def test_distinct_texts_stay_without_an_id_of_their_own(spark):
+    texts = ["rain fell on the old town all day", "a ship left port with grain and salt", "nobody answered the letter from the north"]
+    rows = [(None, texts[0]), (None, texts[1]), (7, texts[1]), (7, texts[2]), (7, texts[2])]
+    kept = simhash.keep_first_copies(spark, spark.createDataFrame(rows, "doc_id long, text string"), "").collect()
+    assert sorted(r["text"] for r in kept) == sorted(texts)
+
+
 def test_leaked_words_match_brute_force(spark):
     rng = random.Random(3)
     words = ["the", "of", "rare", "x1", "Öl", "öl", "b", "c"]
