@@ -30,17 +30,19 @@ def logistic_model(
     return LogisticRegressionModel(java)
 
 
-def fit_logistic(df: DataFrame, features: str = "features", label: str = "label") -> LogisticRegressionModel:
-    """Multinomial logistic regression at its optimum, with intercepts and no regularisation."""
-    return logistic_model(df.sparkSession, *fit_softmax(df, features, label), features)
+def fit_logistic(
+    df: DataFrame, features: str = "features", label: str = "label", strength: float = 0.0
+) -> LogisticRegressionModel:
+    """Multinomial logistic regression at its optimum, with intercepts; not regularised unless ``strength`` is given."""
+    return logistic_model(df.sparkSession, *fit_softmax(df, features, label, strength=strength), features)
 
 
 def fit_scaled_classifier(
-    df: DataFrame, features: str = "features", label: str = "label", scaled: str = "scaled_features"
+    df: DataFrame, features: str = "features", label: str = "label", scaled: str = "scaled_features", strength: float = 0.0
 ) -> PipelineModel:
     """A scaler (mean 0, sample deviation 1 per slot) feeding logistic regression, fitted as one model."""
     scaler = StandardScaler(inputCol=features, outputCol=scaled, withMean=True, withStd=True).fit(df)
-    return PipelineModel([scaler, fit_logistic(scaler.transform(df), scaled, label)])
+    return PipelineModel([scaler, fit_logistic(scaler.transform(df), scaled, label, strength)])
 
 
 def coefficient_rows(model: LogisticRegressionModel) -> list[tuple[float, int, float]]:

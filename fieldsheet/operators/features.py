@@ -17,6 +17,7 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from fieldsheet.operators.ordering import with_positions
 from fieldsheet.operators.profiling import long_value_counts
 
 
@@ -60,6 +61,21 @@ class CategoryIndex:
         return spark.createDataFrame(rows, "column_name string, value string, index double")
 
 
+def rank_categories(df: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """The dictionaries of several columns as rows ``(column_name, value, index)``.
+
+    In each column the most frequent value gets index 0.0, the next 1.0 and so on, ties by
+    code point. NULL is not a category. The values are counted and ranked by Spark and
+    never gathered, so a column may have any number of them.
+    """
+    counts = long_value_counts(df, list(columns)).where(F.col("value").isNotNull())
+    placed = with_positions(counts, [F.asc("column_name"), F.desc("n"), F.asc("value")])
+    # one row for each column
+    first = placed.groupBy("column_name").agg(F.min("position").alias("first"))
+    index = (F.col("position") - F.col("first")).cast("double")
+    return placed.join(F.broadcast(first), "column_name").select("column_name", "value", index.alias("index"))
+
+
 def fit_category_index(
     df: DataFrame, columns: Sequence[str], handle_invalid: str = "error", output_cols: Sequence[str] | None = None
 ) -> CategoryIndex:

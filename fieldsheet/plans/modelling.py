@@ -181,8 +181,9 @@ def _scored_test(trained: TrainedClassifier) -> DataFrame:
 
 def category_dictionaries(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The learnt dictionaries of species, island and sex as ``(column_name, value, index)``."""
-    data = prepare(_raw(spark, tables_dir))
-    return data.indexer.table(spark)
+    cast = cast_measurements(_raw(spark, tables_dir))
+    repair = fit_measurement_repair(cast)
+    return features.rank_categories(usable_rows(repair.transform(cast), repair), CATEGORY_COLUMNS)
 
 
 def measurement_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
