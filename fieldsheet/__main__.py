@@ -12,12 +12,19 @@ import inspect
 
 from pyspark.sql import SparkSession
 
-from fieldsheet.plans import inventory, manifest, measurements, modelling, sheet_quality, survival, text
+from fieldsheet.plans import (
+    drift, gap_estimates, inventory, manifest, measurements, model_selection, modelling, name_correction, quarantine,
+    sheet_quality, survival, text,
+)
 
 
 def jobs() -> dict:
     found = {}
-    for module in (measurements, sheet_quality, manifest, modelling, survival, text, inventory):
+    modules = (
+        measurements, sheet_quality, quarantine, name_correction, drift, gap_estimates, manifest, modelling, model_selection,
+        survival, text, inventory,
+    )
+    for module in modules:
         for name, fn in inspect.getmembers(module, inspect.isfunction):
             params = list(inspect.signature(fn).parameters)
             if fn.__module__ == module.__name__ and not name.startswith("_") and params == ["spark", "tables_dir"]:

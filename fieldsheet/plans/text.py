@@ -9,11 +9,12 @@ from __future__ import annotations
 
 from collections.abc import Iterable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from fieldsheet.operators.filters import filter_contains
 from fieldsheet.operators.rows import struct_rows
+from fieldsheet.session import materialize
 from fieldsheet.sources.tables import TEXT_FILES, read_table
 from fieldsheet.sources.text import bodies_to_lines, read_lines
 
@@ -96,6 +97,30 @@ def word_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     return count_words(read_table(spark, tables_dir, TEXT_FILES))
 
 
+def keywords(texts: DataFrame, key: str = "file_id", column: str = "body", most: int = 10) -> DataFrame:
+    """The words that most set each text apart: ``key``, ``rank``, ``word``, ``n`` and ``score``.
+
+    A word's score is its occurrences in the text times the logarithm of all texts per text
+    that holds it. Words are those of :func:`count_words`; one that every text holds is
+    left out. Ties go to the smallest word by code point. Texts need different keys.
+    """
+    words = F.filter(F.split(F.col(column), "[ \\t\\n\\r]+"), lambda w: w != "")
+    found = texts.select(F.col(key).alias("key"), F.explode(words).alias("word"))
+    # read twice: to count the texts of each word, and to score
+    found = materialize(found.groupBy("key", "word").agg(F.count(F.lit(1)).alias("n")), "words-of-texts")
+    total = texts.count()
+    spread = found.groupBy("word").agg(F.count(F.lit(1)).alias("n_files")).where(F.col("n_files") < total)
+    score = F.round(F.col("n") * F.log(F.lit(float(total)) / F.col("n_files")), 6)
+    best = Window.partitionBy("key").orderBy(F.desc("score"), "word")
+    ranked = found.join(spread, "word").withColumn("score", score).withColumn("rank", F.row_number().over(best))
+    return ranked.where(F.col("rank") <= most).select(F.col("key").alias(key), "rank", "word", "n", "score")
+
+
+def file_keywords(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The ten words that most set each stored file apart from the others."""
+    return keywords(read_table(spark, tables_dir, TEXT_FILES))
+
+
 # ---------------------------------------------------------------- the same results in DuckDB SQL (tests compare)
 
 # Lines of every body: split at CR LF, lone CR or LF after dropping one final break.
@@ -123,3 +148,12 @@ WORD_COUNTS_SQL = (
     "words AS (SELECT file, unnest(regexp_split_to_array(body, '[ \\t\\n\\r]+')) AS word FROM files) "
     "SELECT word, count(*) AS n, count(DISTINCT file) AS n_files FROM words WHERE word <> '' GROUP BY word"
 )
+
+FILE_KEYWORDS_SQL = (
+    "WITH words AS (SELECT file_id, unnest(regexp_split_to_array(body, '[ \\t\\n\\r]+')) AS word FROM text_files), "
+    "c AS (SELECT file_id, word, count(*) AS n FROM words WHERE word <> '' GROUP BY file_id, word), "
+    "s AS (SELECT *, count(*) OVER (PARTITION BY word) AS n_files, (SELECT count(*) FROM text_files) AS total FROM c), "
+    "k AS (SELECT *, round(n * ln(total / n_files), 6) AS score FROM s WHERE n_files < total) "
+    "SELECT file_id, CAST(row_number() OVER (PARTITION BY file_id ORDER BY score DESC, word) AS INTEGER) AS rank, word, n, score FROM k "
+    "QUALIFY rank <= 10"
+)

@@ -1,4 +1,4 @@
-"""Publishing whole-result snapshots from a streaming aggregate.
+"""Publishing whole-result snapshots from a streaming aggregate or a table that batches update.
 
 A complete-mode aggregate emits its full, small result every micro-batch. Each
 snapshot is written to ``<output>/epoch=<n>``; rewriting the same epoch after a
@@ -61,3 +61,23 @@ def latest_snapshot(spark: SparkSession, output: str) -> DataFrame:
     if not epochs:
         raise FileNotFoundError(f"no finished snapshot under {output}")
     return read_epoch(spark, output, max(epochs))
+
+
+def keep_table(
+    stream: DataFrame, merge: Callable[[DataFrame, DataFrame | None], DataFrame], output: str, checkpoint: str
+) -> StreamingQuery:
+    """Update a table with every batch of ``stream``, then stop when none is left.
+
+    ``merge`` gets the batch and the table as the batches before it left it, None at first, and
+    returns the whole next version. It is written as a new snapshot, so readers never see half a
+    batch. A batch that runs again after a failure starts from the same version and replaces its own.
+    """
+
+    def apply(batch: DataFrame, epoch: int) -> None:
+        session = batch.sparkSession
+        earlier = [e for e in finished_epochs(session, output) if e < epoch]
+        merged = merge(batch, read_epoch(session, output, max(earlier)) if earlier else None)
+        merged.write.mode("overwrite").parquet(f"{output}/epoch={epoch:012d}")
+
+    writer = stream.writeStream.foreachBatch(apply).option("checkpointLocation", checkpoint)
+    return writer.trigger(availableNow=True).start()

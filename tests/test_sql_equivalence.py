@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from fieldsheet.plans import inventory, manifest, measurements, modelling, sheet_quality, text
+from fieldsheet.plans import drift, inventory, manifest, measurements, modelling, name_correction, quarantine, sheet_quality, text
 from tests.conftest import assert_same_rows
 
 CASES = [
@@ -60,6 +60,11 @@ CASES = [
     (sheet_quality.measurement_outlier_counts, sheet_quality.MEASUREMENT_OUTLIER_COUNTS_SQL),
     (sheet_quality.observer_bias_report, sheet_quality.OBSERVER_BIAS_REPORT_SQL),
     (text.word_counts, text.WORD_COUNTS_SQL),
+    (text.file_keywords, text.FILE_KEYWORDS_SQL),
+    (quarantine.measurement_quarantine, quarantine.MEASUREMENT_QUARANTINE_SQL),
+    (name_correction.category_name_correction, name_correction.CATEGORY_NAME_CORRECTION_SQL),
+    (drift.measurement_drift_report, drift.MEASUREMENT_DRIFT_REPORT_SQL),
+    (drift.species_size_report, drift.SPECIES_SIZE_REPORT_SQL),
 ]
 
 
