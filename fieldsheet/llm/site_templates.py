@@ -1,9 +1,9 @@
 """Main text of web pages, after removal of each site's template.
 
-Pages of one site repeat the same menus, notices and boxes. Every element's subtree is
-hashed, and Spark counts on how many pages of its host each one occurs. Subtrees that
-recur on many pages are template and go. Elements that name their role as something else
-than the article, such as a menu or a form, go on any page.
+Pages of one site repeat the same menus, notices and boxes. The subtree of every element
+outside the article is hashed, and Spark counts on how many pages of its host each one
+occurs. Subtrees that recur are template and go, whatever they are called. Parts that occur
+once go only if they name their role as something else than the article, such as a menu or a form.
 """
 
 from __future__ import annotations
@@ -17,10 +17,13 @@ import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from fieldsheet.session import materialize
 from fieldsheet.sources import read_table
 
-#: Elements that never hold main text.
-NOT_TEXT = set("head title script style noscript template nav footer aside form button select textarea svg iframe object menu dialog".split())
+#: Elements whose content is no text for readers.
+NOT_SHOWN = set("head title script style noscript template svg iframe object".split())
+#: Elements that stand beside the main text.
+NOT_MAIN = set("nav footer aside form button select textarea menu dialog".split())
 #: Words in a class, id or role that name a part beside the main text.
 BESIDE = re.compile(
     r"(?:^|[\s_-])(?:ads?|advert\w*|sponsor\w*|promo\w*|banner|nav\w*|menu|breadcrumbs?|sidebar|footer|masthead|cookies?|consent|"
@@ -39,33 +42,34 @@ SCOPES = {"ul", "ol", "dl", "table", "article", "section", "div", "body", "html"
 
 
 class _Page(HTMLParser):
-    """Text blocks of a page, each with the hashes of the removable elements around it."""
+    """Text blocks of a page, None for one beside the main text, and the subtrees that may be template."""
 
     def __init__(self) -> None:
         super().__init__(convert_charrefs=True)
-        self.open: list[list] = []  # tag, hidden, in main text, subtree content, index of its first block, holds main text
-        self.blocks: list[tuple[str, list[int]]] = []
+        self.open: list[list] = []  # tag, beside, in main text, subtree content, index of its first block, holds main text
+        self.blocks: list[str | None] = []
+        self.trees: list[tuple[int, int, int]] = []  # hash, first block, block after the last
         self.piece: list[str] = []
+        self.aside = False  # text beside the main text since the last block
 
     def _end_block(self) -> None:
         text = " ".join("".join(self.piece).split())
-        self.piece = []
-        if text:
-            self.blocks.append((text, []))
+        if text or self.aside:
+            self.blocks.append(text or None)
+        self.piece, self.aside = [], False
 
     def _close(self) -> None:
-        tag, hidden, main, content, first, holds = self.open.pop()
+        tag, beside, main, content, first, holds = self.open.pop()
         if tag in BLOCKS:
             self._end_block()
         own = xxhash.xxh64_intdigest("\x1f".join([tag, *content])) & (1 << 63) - 1
         if self.open:
             self.open[-1][3].append(str(own))
-            self.open[-1][5] |= holds or (main and not hidden)
+            self.open[-1][5] |= holds or (main and not beside)
         # an article's own paragraphs may be quoted on other pages, and what encloses an article
         # recurs with every copy of it; neither is template
-        if not hidden and tag in BLOCKS and not main and not holds:
-            for _, around in self.blocks[first:]:
-                around.append(own)
+        if tag in BLOCKS and not main and not holds and len(self.blocks) > first:
+            self.trees.append((own, first, len(self.blocks)))
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         if tag in BLOCKS:
@@ -83,11 +87,12 @@ class _Page(HTMLParser):
         if tag in VOID:
             self.piece.append(" " if tag == "br" else "")
             return
-        up_hidden, up_main = (self.open[-1][1], self.open[-1][2]) if self.open else (False, False)
+        up_beside, up_main = (self.open[-1][1], self.open[-1][2]) if self.open else (False, False)
         named = " ".join(v for k, v in attrs if v and k in ("class", "id", "role"))
         main = up_main or tag in ("article", "main")
-        hidden = up_hidden or tag in NOT_TEXT or (tag == "header" and not up_main) or (tag not in ("html", "body", "article", "main") and bool(BESIDE.search(named)))
-        self.open.append([tag, hidden, main, [named], len(self.blocks), False])
+        beside = up_beside or tag in NOT_SHOWN or tag in NOT_MAIN or (tag == "header" and not up_main)
+        beside = beside or (tag not in ("html", "body", "article", "main") and bool(BESIDE.search(named)))
+        self.open.append([tag, beside, main, [named], len(self.blocks), False])
 
     def handle_endtag(self, tag: str) -> None:
         if any(o[0] == tag for o in self.open):
@@ -100,49 +105,56 @@ class _Page(HTMLParser):
             self.open[-1][3].append(data)
         if not (self.open and self.open[-1][1]):
             self.piece.append(data)
-
-    def finish(self) -> list[tuple[str, list[int]]]:
-        self.close()
-        while self.open:
-            self._close()
-        self._end_block()
-        return self.blocks
+        elif not data.isspace() and not any(o[0] in NOT_SHOWN for o in self.open):
+            self.aside = True
 
 
-def page_blocks(html: str | None) -> list[tuple[str, list[int]]]:
-    """Text blocks of a page in order, each with the subtree hashes that may turn out to be template."""
+def parse_page(html: str | None) -> tuple[list[str | None], list[tuple[int, int, int]]]:
+    """Text blocks of a page in order, None for those beside the main text, and the hash and
+    blocks of each subtree that may turn out to be template."""
     page = _Page()
     page.feed(html or "")
-    return page.finish()
+    page.close()
+    while page.open:
+        page._close()
+    page._end_block()
+    return page.blocks, page.trees
 
 
-def extract_main_text(pages: DataFrame, html: str, url: str, key: str, least_pages: int = 10) -> DataFrame:
+def extract_main_text(pages: DataFrame, html: str, url: str, key: str, least_share: float = 0.3, most_needed: int = 10) -> DataFrame:
     """Return ``id``, ``url`` and ``text`` of every row.
 
     White space inside a block becomes one space, and blocks are joined by an empty line.
-    An element is template if its whole subtree occurs on ``least_pages`` or more pages of
-    the same host. Pages with the same text, such as one page under several addresses, count
-    once. Articles, what lies in them and what encloses them are never taken for template,
-    so copied articles stay. NULL or empty pages, and pages without main text, give an empty text.
+    An element is template if its whole subtree occurs on ``least_share`` of its host's pages
+    or on ``most_needed`` of them, and on two at least. Pages with the same main text, such as one
+    page under several addresses, count once. Articles, what lies in them and what encloses
+    them are never taken for template, so copied articles stay. NULL or empty pages, and
+    pages without main text, give an empty text.
     """
 
-    @F.pandas_udf("array<struct<text: string, around: array<long>>>")
-    def parse(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+    @F.pandas_udf("blocks array<string>, trees array<struct<tree: long, first: int, after: int>>")
+    def parse(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            yield pd.Series([[{"text": t, "around": a} for t, a in page_blocks(h)] for h in batch])
+            yield pd.DataFrame([parse_page(h) for h in batch], columns=["blocks", "trees"])
 
     host = F.lower(F.regexp_extract(F.coalesce(F.col(url), F.lit("")), r"^[A-Za-z][A-Za-z0-9+.-]*://([^/?#]*)", 1))
-    # equal rows share a template, so a hash of the row can stand for it; parsing twice saves a written copy
-    row = F.xxhash64(key, url, html)
-    parsed = pages.select(F.col(key).alias("id"), F.col(url).alias("url"), F.xxhash64(host).alias("host"), row.alias("row"), parse(html).alias("blocks"))
-    around = F.array_distinct(F.flatten(F.transform("blocks", lambda b: b["around"])))
-    content = F.xxhash64(F.transform("blocks", lambda b: b["text"]))
-    subtrees = parsed.select("row", "host", content.alias("content"), F.explode(around).alias("tree"))
-    recurring = subtrees.groupBy("host", "tree").agg(F.count_distinct("content").alias("n")).where(F.col("n") >= least_pages)
-    template = subtrees.join(recurring, ["host", "tree"]).groupBy("row").agg(F.collect_set("tree").alias("template"))
-    kept = F.filter("blocks", lambda b: ~F.arrays_overlap(b["around"], F.coalesce("template", F.array().cast("array<long>"))))
-    text = F.array_join(F.transform(kept, lambda b: b["text"]), "\n\n")
-    return parsed.join(template, "row", "left").select("id", "url", text.alias("text"))
+    # equal rows share a template, so a hash of the row can stand for it
+    row = F.xxhash64(key, url, html).alias("row")
+    parsed = pages.select(F.col(key).alias("id"), F.col(url).alias("url"), F.xxhash64(host).alias("host"), row, parse(html).alias("page"))
+    # only hashes are written; parsing once more for the text takes less than storing and moving all texts twice
+    content = F.xxhash64(F.filter("page.blocks", lambda b: b.isNotNull())).alias("content")
+    hashed = materialize(parsed.select("row", "host", content, "page.trees"), "page-subtrees")
+    subtrees = hashed.select("row", "host", "content", F.inline("trees"))
+    sizes = hashed.select("host", "content").distinct().groupBy("host").agg(F.count(F.lit(1)).alias("pages"))
+    needed = F.greatest(F.lit(2), F.least(F.lit(most_needed), F.ceil(least_share * F.col("pages"))))
+    seen = subtrees.groupBy("host", "tree").agg(F.count_distinct("content").alias("n")).where("n > 1")
+    recurring = materialize(seen.join(sizes, "host").where(F.col("n") >= needed).select("host", "tree"), "templates")
+    template = subtrees.join(recurring, ["host", "tree"]).groupBy("row").agg(F.collect_set(F.struct("first", "after")).alias("template"))
+
+    within = lambda i: F.exists("template", lambda t: (t["first"] <= i) & (i < t["after"]))
+    kept = F.filter("blocks", lambda b, i: b.isNotNull() & ~F.coalesce(within(i), F.lit(False)))
+    texts = parsed.select("id", "url", "row", "page.blocks").join(template, "row", "left")
+    return texts.select("id", "url", F.array_join(kept, "\n\n").alias("text"))
 
 
 def page_texts(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -125,3 +125,15 @@ def test_copies_of_a_page_keep_their_text(spark):
     rows += [(40 + i, f"https://c.example/{i}", page(i, f"<div><main>{story}</main></div><p>Visit {i}</p>")) for i in range(12)]
     got = {r["id"]: r["text"] for r in site_templates.extract_main_text(spark.createDataFrame(rows, "k long, u string, h string"), "h", "u", "k").collect()}
     assert all(text == "It rained.\n\nThe river rose." + (f"\n\nVisit {i - 40}" if i >= 40 else "") for i, text in got.items())
+
+
+def test_unmarked_boxes_of_a_small_host_go(spark):
+    # made-up pages: three of one host share a menu and a box without a telling name
+    box = "<nav><a>Home</a></nav><div><p>Open daily from nine</p></div>"
+    page = lambda i, more="": f"<html><body>{box}<article><p>Story {i}</p><p>Same closing words</p></article>{more}</body></html>"
+    rows = [(i, f"https://small.example/{i}", page(i, f"<p>Only here {i}</p>")) for i in range(3)]
+    rows += [(9, "https://other.example/", page(9))]
+    got = {r["id"]: r["text"] for r in site_templates.extract_main_text(spark.createDataFrame(rows, "k long, u string, h string"), "h", "u", "k").collect()}
+    assert got == {i: f"Story {i}\n\nSame closing words\n\nOnly here {i}" for i in range(3)} | {9: "Open daily from nine\n\nStory 9\n\nSame closing words"}
+    blocks, trees = site_templates.parse_page(page(1))
+    assert blocks[0] is None and any(first == 0 and after == 1 for _, first, after in trees)  # the menu is counted too
