@@ -206,15 +206,15 @@ def similar_vectors(rows: DataFrame, key: str, vector: str, least: float = 0.95,
     beside = both.join(balls.select(F.col("ball").alias("b"), "size"), "b").groupBy(F.col("a").alias("ball")).agg(F.sum("size").alias("beside"))
     apart = single.groupBy("node").agg(F.sum("n").alias("apart"))
     joined = connected_components(sure.union(single.select("a", "b")), "a", "b")
-    counted = (
-        sized.join(beside, "ball", "left")
-        .join(apart, "node", "left")
-        .join(joined.withColumnRenamed("node", "ball"), "ball", "left")
-        .select(
-            "node",
-            (F.col("size") - 1 + F.coalesce("beside", F.lit(0)) + F.coalesce("apart", F.lit(0))).alias("n_links"),
-            F.coalesce("component", "ball").alias("component"),
-        )
+    found = balls.select("ball", "size").join(beside, "ball", "left").join(joined.withColumnRenamed("node", "ball"), "ball", "left")
+    found = materialize(
+        found.select("ball", (F.col("size") - 1 + F.coalesce("beside", F.lit(0))).alias("together"), F.coalesce("component", "ball").alias("component")),
+        "linked-balls",
+    )
+    # a large ball's members meet its one row in a plain join, whose large partitions Spark can split
+    placed = materialize(member.select("node", "ball").join(found, "ball").drop("ball"), "placed-vectors")
+    counted = placed.join(apart, "node", "left").select(
+        "node", (F.col("together") + F.coalesce("apart", F.lit(0))).alias("n_links"), "component"
     )
     full = materialize(
         nodes.select("id", "node").join(counted, "node", "left").select("id", F.coalesce("n_links", F.lit(0)).alias("n_links"), F.coalesce("component", -1 - F.col("node")).alias("component")),
