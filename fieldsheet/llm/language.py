@@ -13,6 +13,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -22,7 +23,7 @@ from fieldsheet.sources import read_table
 UNDETERMINED = "und"
 TABLE_BITS = 17
 #: Code points scored at a time, and labelled side by side, which bound the memory of a task.
-SLICE = 1 << 20
+SLICE = 1 << 17
 GROUP = 1 << 22
 
 
@@ -191,6 +192,12 @@ def label_texts(model: LanguageModel, texts: list[str | None]) -> pd.DataFrame:
 RESULT = "lang_pred string, score double, spans array<struct<start: int, end: int, lang: string>>"
 
 
+def _as_structs(found: pd.DataFrame) -> pa.StructArray:
+    span = pa.struct([("start", pa.int32()), ("end", pa.int32()), ("lang", pa.string())])
+    columns = pa.array(found["lang_pred"], pa.string()), pa.array(found["score"], pa.float64()), pa.array(found["spans"], pa.list_(span))
+    return pa.StructArray.from_arrays(columns, ["lang_pred", "score", "spans"])
+
+
 def identify(model: LanguageModel, text: Column | str) -> Column:
     """Struct of ``lang_pred``, ``score`` and ``spans`` for each text.
 
@@ -200,11 +207,15 @@ def identify(model: LanguageModel, text: Column | str) -> Column:
     no learned language uses support none of them. A tie goes to the first language by name.
     """
 
-    @F.pandas_udf(RESULT)
-    def label(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
+    @F.arrow_udf(RESULT)
+    def label(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for batch in batches:
-            group = batch.str.len().fillna(0).cumsum() // GROUP
-            yield pd.concat([label_texts(model, texts.tolist()) for _, texts in batch.groupby(group)] or [label_texts(model, [])])
+            # only one group's texts become Python objects at a time
+            sizes = pa.compute.fill_null(pa.compute.utf8_length(batch), 0).to_numpy(zero_copy_only=False)
+            group = np.cumsum(sizes, dtype=np.int64) // GROUP
+            edges = [0, *(np.flatnonzero(np.diff(group)) + 1).tolist(), len(batch)]
+            parts = [label_texts(model, batch[a:b].to_pylist()) for a, b in zip(edges[:-1], edges[1:])]
+            yield pa.concat_arrays([_as_structs(p) for p in parts])
 
     return label(text)
 

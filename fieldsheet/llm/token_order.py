@@ -23,6 +23,7 @@ from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from fieldsheet.llm.batches import small_batches
 from fieldsheet.session import full_uri, materialize, scratch_path
 from fieldsheet.sources import read_table
 
@@ -228,9 +229,11 @@ def write_token_shards(docs: DataFrame, text: str, length: int = 2048, per_shard
     The files lie in a new directory under the checkpoint directory and stay there; ``path`` names them.
     """
     spark = docs.sparkSession
-    ordered = tokenize_in_training_order(docs, text, length=length, per_shard=per_shard)
     directory = full_uri(spark, scratch_path(spark, "token-shards"))
-    return read_shards(materialize(write_shards(ordered, directory), "shard-list"), directory, length, per_shard)
+    with small_batches(spark):
+        ordered = tokenize_in_training_order(docs, text, length=length, per_shard=per_shard)
+        shards = materialize(write_shards(ordered, directory), "shard-list")
+    return read_shards(shards, directory, length, per_shard)
 
 
 def token_sequences(spark: SparkSession, tables_dir: str) -> DataFrame:
