@@ -4,11 +4,15 @@ from __future__ import annotations
 
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
+#: Tables written by :func:`materialize` while :func:`last_table` is at work.
+_temporary: ContextVar[list[str] | None] = ContextVar("temporary_tables", default=None)
+
 
 def checkpoint_root(spark: SparkSession) -> str:
     """Return the shared directory for checkpoints and intermediate tables.
@@ -53,10 +57,35 @@ def materialize(df: DataFrame, name: str) -> DataFrame:
     size, so its partitioning follows the data volume.
     """
     path = scratch_path(df.sparkSession, name)
+    if (made := _temporary.get()) is not None:
+        made.append(path)
     df.write.parquet(path)
     return df.sparkSession.read.parquet(path)
 
 
+def _remove(spark: SparkSession, path: str) -> None:
+    """Delete a table that this run wrote."""
+    written = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    written.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(written, True)
+
+
+def last_table(build: Callable[[], DataFrame], name: str) -> DataFrame:
+    """Write what ``build`` returns, like :func:`materialize`, and drop the tables that it wrote on the way.
+
+    For a job whose small result rests on large intermediate tables.
+    """
+    token = _temporary.set([])
+    try:
+        result = build()
+        path = scratch_path(result.sparkSession, name)
+        result.write.parquet(path)
+        for table in _temporary.get():
+            _remove(result.sparkSession, table)
+    finally:
+        _temporary.reset(token)
+    return result.sparkSession.read.parquet(path)
+
+
 @contextmanager
 def scratch_table(df: DataFrame, name: str) -> Iterator[DataFrame]:
     """:func:`materialize` for a job that ends in a small result: the table goes when the block ends."""
@@ -66,5 +95,4 @@ def scratch_table(df: DataFrame, name: str) -> Iterator[DataFrame]:
         df.write.parquet(path)
         yield spark.read.parquet(path)
     finally:
-        written = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
-        written.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(written, True)
+        _remove(spark, path)
