@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fieldsheet.llm.ranks import range_bits, running_total
-from fieldsheet.session import materialize
+from fieldsheet.session import last_table, materialize
 from fieldsheet.sources import read_table
 
 
@@ -174,7 +174,11 @@ def repeat_to_targets(spark: SparkSession, docs: DataFrame, tables_dir: str) ->
 
     Rows without a ``doc_id`` can't be drawn and go; rows that share one are drawn together.
     """
-    mixed = mix_sources(docs.where("doc_id IS NOT NULL"), "text", "doc_id", F.array("source"), SOURCE_WEIGHTS)
-    copies = mixed.groupBy(F.col("id").alias("doc_id")).agg(F.max("copies").alias("_mix_copies")).where("_mix_copies > 0")
+
+    def drawn() -> DataFrame:
+        mixed = mix_sources(docs.where("doc_id IS NOT NULL"), "text", "doc_id", F.array("source"), SOURCE_WEIGHTS)
+        return mixed.groupBy(F.col("id").alias("doc_id")).agg(F.max("copies").alias("_mix_copies")).where("_mix_copies > 0")
+
+    copies = last_table(drawn, "drawn-documents")
     again = F.explode(F.sequence(F.lit(1), F.col("_mix_copies").cast("int"))).alias("_mix_copy")
     return docs.join(copies, "doc_id").select(*[docs[c] for c in docs.columns], again).drop("_mix_copy")

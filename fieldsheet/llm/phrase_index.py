@@ -14,7 +14,7 @@ import string
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from fieldsheet.session import materialize
+from fieldsheet.session import last_table, materialize
 from fieldsheet.sources import read_table
 
 #: What stands between words: all of ASCII but digits and lower-case letters.
@@ -152,5 +152,6 @@ def benchmark_leaks(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def drop_leaked(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Drop documents that hold a passage of the benchmark."""
-    found = leaked_words(docs, read_table(spark, tables_dir, "benchmark"), "text", "doc_id", "text", "item_id")
-    return docs.join(_beside(found.where("n_hit > 0").select(F.col("doc").alias("doc_id"))), "doc_id", "left_anti")
+    items = read_table(spark, tables_dir, "benchmark")
+    found = lambda: leaked_words(docs, items, "text", "doc_id", "text", "item_id").where("n_hit > 0").select(F.col("doc").alias("doc_id"))
+    return docs.join(_beside(last_table(found, "leaked-documents")), "doc_id", "left_anti")

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from fieldsheet.llm.batches import small_batches
 from fieldsheet.llm.components import connected_components
-from fieldsheet.session import materialize
+from fieldsheet.session import last_table, materialize
 from fieldsheet.sources import read_table
 
 BITS = 64
@@ -136,8 +136,12 @@ def keep_first_copies(spark: SparkSession, docs: DataFrame, tables_dir: str) ->
     """
     copy, rank = "_copy", "_copy_rank"
     named = docs.withColumn(copy, F.struct("doc_id", F.xxhash64("text").alias("text")))
-    with small_batches(spark):
+
+    def first() -> DataFrame:
         groups = near_duplicate_groups(named, "text", copy)
-    kept = groups.where(F.col(copy) == F.col("component_id")).select(copy).distinct()
+        return groups.where(F.col(copy) == F.col("component_id")).select(copy).distinct()
+
+    with small_batches(spark):
+        kept = last_table(first, "first-copies")
     order = Window.partitionBy(copy).orderBy(copy)
     return named.join(kept, copy, "left_semi").withColumn(rank, F.row_number().over(order)).where(f"{rank} = 1").select(docs.columns)

@@ -24,7 +24,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from fieldsheet.llm.batches import small_batches
-from fieldsheet.session import full_uri, materialize, scratch_path
+from fieldsheet.session import full_uri, last_table, materialize, scratch_path
 from fieldsheet.sources import read_table
 
 #: How the public rank files split a text before merging bytes.
@@ -231,8 +231,8 @@ def write_token_shards(docs: DataFrame, text: str, length: int = 2048, per_shard
     spark = docs.sparkSession
     directory = full_uri(spark, scratch_path(spark, "token-shards"))
     with small_batches(spark):
-        ordered = tokenize_in_training_order(docs, text, length=length, per_shard=per_shard)
-        shards = materialize(write_shards(ordered, directory), "shard-list")
+        ordered = lambda: tokenize_in_training_order(docs, text, length=length, per_shard=per_shard)
+        shards = last_table(lambda: write_shards(ordered(), directory), "shard-list")
     return read_shards(shards, directory, length, per_shard)
 
 
