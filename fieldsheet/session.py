@@ -83,6 +83,8 @@ def last_table(build: Callable[[], DataFrame], name: str) -> DataFrame:
             _remove(result.sparkSession, table)
     finally:
         _temporary.reset(token)
+    if (outer := _temporary.get()) is not None:
+        outer.append(path)
     return result.sparkSession.read.parquet(path)
 
 
