@@ -1,36 +1,43 @@
 """Quality rules for texts: repetition counts and divergence from a language's usual make-up.
 
 Each text gets two histograms, of its character classes and of common words. Their
-Jensen-Shannon distance to the nearest language reference says how unlike ordinary prose the text
-is. The references are means over all texts of a language that pass the base rules.
+Jensen-Shannon distances to the nearest language's references say how unlike ordinary prose the
+text is. A language's common words are those that most of its texts hold. Its references are means
+over all its texts that pass the base rules.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from fieldsheet.session import materialize
 from fieldsheet.sources import read_table
 
 SPACE = r"[\x20\x09-\x0D]+"
-#: The most common function words of English, German, French and Spanish.
-COMMON_WORDS = (
-    "the of and to in is that for it as was with by be on not are this have from "
-    "der die und den von zu das mit sich des auf für ist im dem nicht ein eine als auch "
-    "le la les des et un une est que qui dans du pour pas sur au par plus ce elle "
-    "el los las del y se con una su al lo como más pero sus es esta entre cuando muy"
-).split()
 #: Character classes in the order in which they are counted and taken out of the text.
 CLASSES = ["[a-z]+", SPACE, r"\p{Ll}+", r"\p{Lu}+", r"\p{Nd}+", r"[.,;:!?'\"()\-]+", r"\p{L}+"]
 
 
-def _measured(docs: DataFrame, text: str, key: str) -> DataFrame:
+def learn_common_words(docs: DataFrame, text: str, lang: str, most: int) -> list[str]:
+    """The ``most`` words of letters that most texts of each language hold, in lower case.
+
+    Every text counts a word once, so repetition within a text adds nothing. Ties go to the
+    word that sorts first. Rows without a language are left out.
+    """
+    held = F.array_distinct(F.split(F.lower(text), SPACE))
+    counts = docs.where(F.col(lang).isNotNull()).select(F.col(lang).alias("lang"), F.explode(held).alias("word")).groupBy("lang", "word").count()
+    order = Window.partitionBy("lang").orderBy(F.desc("count"), "word")
+    first = counts.where(F.col("word").rlike(r"^\p{L}+$")).withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= most)
+    return sorted({r["word"] for r in first.select("word").collect()})
+
+
+def _measured(docs: DataFrame, text: str, key: str, common_words: list[str]) -> DataFrame:
     """Counts of each text that the rules and the histograms need."""
     rows = docs.select(F.col(key).alias("id"), F.coalesce(F.col(text), F.lit("")).alias("rest"))
     rows = rows.withColumn("words", F.array_remove(F.split("rest", SPACE), ""))
     lines = F.filter(F.split("rest", "\n"), lambda line: line.rlike(r"[^\x20\x09-\x0D]"))
-    both_cases = [*COMMON_WORDS, *(w.capitalize() for w in COMMON_WORDS)]
+    both_cases = [*common_words, *(w.capitalize() for w in common_words)]
     rows = rows.select(
         "id", "rest", lines.alias("lines"), F.size("words").alias("n_words"),
         F.filter("words", lambda w: w.isin(both_cases)).alias("common"), F.transform("words", lambda w: F.xxhash64(w)).alias("hashes"),
@@ -39,7 +46,7 @@ def _measured(docs: DataFrame, text: str, key: str) -> DataFrame:
     turned = lambda h, by: F.shiftleft(h, by).bitwiseOR(F.shiftrightunsigned(h, 64 - by))
     two = F.zip_with("hashes", F.slice("hashes", 2, 1 << 30), lambda a, b: a.bitwiseXOR(turned(b, 21)))
     three = F.zip_with(two, F.slice("hashes", 3, 1 << 30), lambda a, b: a.bitwiseXOR(turned(b, 42)))
-    listed = F.array(*map(F.lit, COMMON_WORDS))
+    listed = F.array(*map(F.lit, common_words)).cast("array<string>")
     rows = rows.withColumn("common", F.transform("common", lambda w: F.lower(w))).select(
         "id", "rest", "n_words", (F.size("lines") - F.size(F.array_distinct("lines"))).alias("n_dup_lines"),
         F.transform(listed, lambda w: (F.size("common") - F.size(F.array_remove("common", w))).cast("double")).alias("common"),
@@ -80,32 +87,38 @@ def _distance(a: Column, b: Column) -> Column:
 
 def judge_quality(
     docs: DataFrame, text: str, key: str, lang: str, least_words: int = 50, guard_words: int = 100,
-    most_class_distance: float = 0.25, most_word_distance: float = 0.65,
+    most_class_distance: float = 0.25, most_word_distance: float = 0.65, common_words: int = 20,
 ) -> DataFrame:
     """Return the counts, ``base_failed``, both distances and ``kept`` for every row.
 
     A text fails the base rules with fewer than ``least_words`` words, or with more than
-    half of its words in repeated runs of three. Any other text is kept if both distances
-    to the nearest language are within their limits. The common words of a text shorter
-    than ``guard_words`` say too little and are not judged. Without a reference, the base
-    rules decide alone. NULL texts count as empty.
+    half of its words in repeated runs of three. Any other text is kept if some language
+    has both distances within their limits; the distances returned are those to the language
+    that the text fits best. The common words of a text shorter than ``guard_words`` say too
+    little and are not judged. ``common_words`` are learned for each language in ``lang``.
+    Without any language, the base rules decide alone. NULL texts count as empty.
     """
-    measured = _measured(docs.withColumn(key, F.struct(key, lang)), text, key)
+    listed = learn_common_words(docs, text, lang, common_words)
+    measured = _measured(docs.withColumn(key, F.struct(key, lang)), text, key, listed)
     measured = materialize(measured.select("id.*", *[c for c in measured.columns if c != "id"]), "measured")
     base_failed = (F.col("n_words") < least_words) | (100 * F.col("n_repeat_words") > 50 * F.col("n_words"))
     classes = _shares("classes", F.aggregate("classes", F.lit(0.0), lambda a, b: a + b))
     words = _shares("common", F.aggregate("common", F.lit(0.0), lambda a, b: a + b))
     rows = measured.withColumns({"base_failed": base_failed, "classes": classes, "common": words})
-    mean = lambda name, size: F.array(*[F.avg(F.col(name)[i]) for i in range(size)]).alias(name)
-    sizes = {"classes": len(CLASSES) + 1, "common": len(COMMON_WORDS)}
-    usual = rows.where(~F.col("base_failed") & F.col(lang).isNotNull()).groupBy(lang).agg(*[mean(n, s) for n, s in sizes.items()]).collect()
-    for name in sizes:
-        to_each = [_distance(F.col(name), F.array(*map(F.lit, r[name]))) for r in usual]
-        rows = rows.withColumn(f"{name}_distance", F.array_min(F.array(*to_each)) if to_each else F.lit(0.0))
-    usual_make_up = (F.col("classes_distance") <= most_class_distance) & (
-        (F.col("n_words") < guard_words) | (F.col("common_distance") <= most_word_distance)
-    )
-    return rows.withColumn("kept", ~F.col("base_failed") & usual_make_up).drop("classes", "common", lang)
+    mean = lambda name, size: F.array(*[F.avg(F.col(name)[i]) for i in range(size)]).cast("array<double>").alias(name)
+    means = [mean("classes", len(CLASSES) + 1), mean("common", len(listed))]
+    usual = rows.where(~F.col("base_failed") & F.col(lang).isNotNull()).groupBy(lang).agg(F.count("*"), *means).collect()
+    to_each = []
+    for r in usual:
+        by_class, by_word = (_distance(F.col(n), F.array(*map(F.lit, r[n])).cast("array<double>")) for n in ("classes", "common"))
+        to_each.append(F.struct(by_class.alias("classes"), by_word.alias("common")))
+    judged = F.when(F.col("n_words") >= guard_words, 1.0).otherwise(0.0)
+    excess = lambda d: F.greatest(d["classes"] / most_class_distance, judged * d["common"] / most_word_distance)
+    fits = F.transform(F.array(*to_each), lambda d: F.struct(excess(d).alias("excess"), d["classes"].alias("classes"), d["common"].alias("common")))
+    none = F.struct(*[F.lit(0.0).alias(n) for n in ("excess", "classes", "common")])
+    rows = rows.withColumn("fit", F.array_min(fits) if to_each else none)
+    rows = rows.withColumns({"classes_distance": F.col("fit.classes"), "common_distance": F.col("fit.common")})
+    return rows.withColumn("kept", ~F.col("base_failed") & (F.col("fit.excess") <= 1)).drop("classes", "common", "fit", lang)
 
 
 def document_quality(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -153,6 +153,21 @@ def test_quality_counts_match_brute_force(spark):
         assert r["base_failed"] == (len(words) < 50 or 100 * len(again) > 50 * len(words))
 
 
+def test_every_language_has_common_words_of_its_own(spark):
+    rng = random.Random(9)
+    fresh = lambda letters: "".join(rng.choice(letters) for _ in range(rng.randint(4, 9)))
+    latin, cyrillic = "abcdefghiklmnoprstuw", "абвгдежзиклмнопрст"
+    text = lambda usual, letters: " ".join(rng.choice(usual) if i % 2 and usual else fresh(letters) for i in range(160))
+    english, russian = "the of and to in is".split(), "и в не на что он".split()
+    texts = [text(english, latin) if i % 2 else text(russian, cyrillic) for i in range(80)] + [text([], latin), text([], cyrillic)]
+    docs = _docs(spark, texts, {i: "en" if i % 2 else "ru" for i in range(80)})
+    assert set(quality.learn_common_words(docs, "text", "lang", 6)) == {*english, *russian}
+    kept = {r["doc_id"]: r["kept"] for r in quality.judge_quality(docs, "text", "doc_id", "lang", common_words=6).collect()}
+    assert all(kept[i] for i in range(80)) and not kept[80] and not kept[81]
+    alone = quality.judge_quality(docs.withColumn("lang", F.lit(None).cast("string")), "text", "doc_id", "lang")
+    assert alone.where("kept").count() == len(texts)
+
+
 def test_secrets_by_pattern_and_by_character_statistics(spark):
     # All credentials here are made up for the test.
     rng = random.Random(5)
