@@ -14,7 +14,7 @@ from collections import deque
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fieldsheet.llm.ranks import range_bits, running_total
+from fieldsheet.llm.ranks import range_bits, row_identity, running_total
 from fieldsheet.session import last_table, materialize
 from fieldsheet.sources import read_table
 
@@ -172,13 +172,16 @@ def mixed_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
 def repeat_to_targets(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Repeat or drop documents so that every source comes near its share of the mix.
 
-    Rows without a ``doc_id`` can't be drawn and go; rows that share one are drawn together.
+    Different texts are drawn apart even if they share an id or have none; rows with the
+    same id, text and source are drawn together.
     """
+    row = "_mix_row"
+    named = docs.withColumn(row, row_identity("doc_id", "text", "source"))
 
     def drawn() -> DataFrame:
-        mixed = mix_sources(docs.where("doc_id IS NOT NULL"), "text", "doc_id", F.array("source"), SOURCE_WEIGHTS)
-        return mixed.groupBy(F.col("id").alias("doc_id")).agg(F.max("copies").alias("_mix_copies")).where("_mix_copies > 0")
+        mixed = mix_sources(named, "text", row, F.array("source"), SOURCE_WEIGHTS)
+        return mixed.groupBy(F.col("id").alias(row)).agg(F.max("copies").alias("_mix_copies")).where("_mix_copies > 0")
 
     copies = last_table(drawn, "drawn-documents")
     again = F.explode(F.sequence(F.lit(1), F.col("_mix_copies").cast("int"))).alias("_mix_copy")
-    return docs.join(copies, "doc_id").select(*[docs[c] for c in docs.columns], again).drop("_mix_copy")
+    return named.join(copies, row).select(*[named[c] for c in docs.columns], again).drop("_mix_copy")

@@ -14,6 +14,7 @@ import string
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from fieldsheet.llm.ranks import row_identity
 from fieldsheet.session import last_table, materialize
 from fieldsheet.sources import read_table
 
@@ -151,7 +152,12 @@ def benchmark_leaks(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def drop_leaked(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Drop documents that hold a passage of the benchmark."""
+    """Drop documents that hold a passage of the benchmark.
+
+    Different texts are judged apart even if they share an id or have none.
+    """
     items = read_table(spark, tables_dir, "benchmark")
-    found = lambda: leaked_words(docs, items, "text", "doc_id", "text", "item_id").where("n_hit > 0").select(F.col("doc").alias("doc_id"))
-    return docs.join(_beside(last_table(found, "leaked-documents")), "doc_id", "left_anti")
+    row = "_leak_row"
+    named = docs.withColumn(row, row_identity("doc_id", "text"))
+    found = lambda: leaked_words(named, items, "text", row, "text", "item_id").where("n_hit > 0").select(F.col("doc").alias(row))
+    return named.join(_beside(last_table(found, "leaked-documents")), row, "left_anti").select(docs.columns)

@@ -33,3 +33,8 @@ def running_total(
 def range_bits(rows: int, per_range: int = 50_000) -> int:
     """Bits for ``running_total`` that leave about ``per_range`` rows in a range."""
     return max(1, (max(rows, 1) // per_range).bit_length())
+
+
+def row_identity(*columns: str) -> Column:
+    """A 64-bit hash that tells rows apart by these columns; NULL differs from every value."""
+    return F.xxhash64(*columns, *[F.isnull(c) for c in columns])

@@ -210,6 +210,8 @@ def tokenize_in_training_order(
     ``rank_file`` is a byte-pair rank file of fewer than 65,536 ids; by default the
     multilingual one in the directory that TOKENIZER_DIR names. The first free id ends a text.
     """
+    if not rank_file and "TOKENIZER_DIR" not in os.environ:
+        raise ValueError("pass rank_file, or set TOKENIZER_DIR to the directory of the rank files")
     with open(rank_file or os.path.join(os.environ["TOKENIZER_DIR"], RANK_FILE), "rb") as f:
         ranks = f.read()
     end_token = max(int(line.split()[1]) for line in ranks.splitlines() if line) + 1
