@@ -33,7 +33,11 @@ def learn_common_words(docs: DataFrame, text: str, lang: str, most: int) -> list
 
 
 def _measured(docs: DataFrame, text: str, key: str, common_words: list[str]) -> DataFrame:
-    """Counts of each text that the rules and the histograms need."""
+    """Counts of each text that the rules and the histograms need.
+
+    ``classes`` has the characters of every class. ``common`` has only the common words that the
+    text holds: each one's place in ``common_words``, from 1, and how often it occurs.
+    """
     rows = docs.select(F.col(key).alias("id"), F.coalesce(F.col(text), F.lit("")).alias("rest"))
     rows = rows.withColumn("words", F.array_remove(F.split("rest", SPACE), ""))
     lines = F.filter(F.split("rest", "\n"), lambda line: line.rlike(r"[^\x20\x09-\x0D]"))
@@ -47,9 +51,10 @@ def _measured(docs: DataFrame, text: str, key: str, common_words: list[str]) ->
     two = F.zip_with("hashes", F.slice("hashes", 2, 1 << 30), lambda a, b: a.bitwiseXOR(turned(b, 21)))
     three = F.zip_with(two, F.slice("hashes", 3, 1 << 30), lambda a, b: a.bitwiseXOR(turned(b, 42)))
     listed = F.array(*map(F.lit, common_words)).cast("array<string>")
+    found = lambda w: F.struct(F.array_position(listed, w).cast("int").alias("word"), (F.size("common") - F.size(F.array_remove("common", w))).alias("n"))
     rows = rows.withColumn("common", F.transform("common", lambda w: F.lower(w))).select(
         "id", "rest", "n_words", (F.size("lines") - F.size(F.array_distinct("lines"))).alias("n_dup_lines"),
-        F.transform(listed, lambda w: (F.size("common") - F.size(F.array_remove("common", w))).cast("double")).alias("common"),
+        F.transform(F.array_distinct("common"), found).alias("common"),
         F.slice(three, 1, F.greatest(F.col("n_words") - 2, F.lit(0))).alias("runs"),
     )
     placed = F.sort_array(F.transform("runs", lambda h, i: F.struct(h.alias("h"), i.alias("i"))))
@@ -74,17 +79,33 @@ def _measured(docs: DataFrame, text: str, key: str, common_words: list[str]) ->
     )
 
 
-def _shares(histogram: Column | str, total: Column) -> Column:
-    return F.transform(histogram, lambda n: n / F.greatest(total, F.lit(1)))
+def _total(numbers: Column | str) -> Column:
+    return F.aggregate(numbers, F.lit(0.0), lambda a, b: a + b)
+
 
+def _distance(found: Column | str, usual: list[float]) -> Column:
+    """Jensen-Shannon distance, from 0 to 1, of two histograms that sum to one.
 
-def _distance(a: Column, b: Column) -> Column:
-    """Jensen-Shannon distance of two histograms that sum to one, from 0 to 1."""
+    ``found`` lists the places in ``usual``, from 1, whose ``share`` is not zero. Each of the
+    other places adds its usual share to the divergence, so the sum starts from all of them.
+    """
     part = lambda p, q: F.when(p > 0, p * F.log2(2 * p / (p + q))).otherwise(0.0)
-    divergence = F.aggregate(F.zip_with(a, b, lambda p, q: part(p, q) + part(q, p)), F.lit(0.0), lambda x, y: x + y)
+    expected = F.array(*map(F.lit, usual)).cast("array<double>")
+    more = lambda p, q: part(p, q) + part(q, p) - q
+    divergence = F.aggregate(found, F.lit(float(sum(usual))), lambda total, x: total + more(x["share"], F.get(expected, x["at"] - 1)))
     return F.sqrt(F.greatest(divergence / 2, F.lit(0.0)))
 
 
+def _usual_shares(rows: DataFrame, lang: str, name: str, size: int) -> dict[str, list[float]]:
+    """Mean histogram ``name`` of each language's texts."""
+    texts = rows.groupBy(lang).agg(F.count("*").alias("texts"))
+    sums = rows.select(lang, F.explode(name).alias("x")).groupBy(lang, "x.at").agg(F.sum("x.share").alias("share"))
+    usual = {r[lang]: [0.0] * size for r in texts.collect()}
+    for r in sums.join(F.broadcast(texts), lang).select(lang, "at", F.col("share") / F.col("texts")).collect():
+        usual[r[0]][r[1] - 1] = r[2]
+    return usual
+
+
 def judge_quality(
     docs: DataFrame, text: str, key: str, lang: str, least_words: int = 50, guard_words: int = 100,
     most_class_distance: float = 0.25, most_word_distance: float = 0.65, common_words: int = 20,
@@ -102,16 +123,16 @@ def judge_quality(
     measured = _measured(docs.withColumn(key, F.struct(key, lang)), text, key, listed)
     measured = materialize(measured.select("id.*", *[c for c in measured.columns if c != "id"]), "measured")
     base_failed = (F.col("n_words") < least_words) | (100 * F.col("n_repeat_words") > 50 * F.col("n_words"))
-    classes = _shares("classes", F.aggregate("classes", F.lit(0.0), lambda a, b: a + b))
-    words = _shares("common", F.aggregate("common", F.lit(0.0), lambda a, b: a + b))
-    rows = measured.withColumns({"base_failed": base_failed, "classes": classes, "common": words})
-    mean = lambda name, size: F.array(*[F.avg(F.col(name)[i]) for i in range(size)]).cast("array<double>").alias(name)
-    means = [mean("classes", len(CLASSES) + 1), mean("common", len(listed))]
-    usual = rows.where(~F.col("base_failed") & F.col(lang).isNotNull()).groupBy(lang).agg(F.count("*"), *means).collect()
-    to_each = []
-    for r in usual:
-        by_class, by_word = (_distance(F.col(n), F.array(*map(F.lit, r[n])).cast("array<double>")) for n in ("classes", "common"))
-        to_each.append(F.struct(by_class.alias("classes"), by_word.alias("common")))
+    share = lambda at, n, total: F.struct(at.alias("at"), (n / F.greatest(total, F.lit(1))).alias("share"))
+    all_chars, all_words = _total("classes"), _total(F.transform("common", lambda x: x["n"].cast("double")))
+    classes = F.filter(F.transform("classes", lambda n, i: share(i + 1, n, F.col("chars"))), lambda x: x["share"] > 0)
+    words = F.transform("common", lambda x: share(x["word"], x["n"], F.col("words")))
+    rows = measured.withColumns({"base_failed": base_failed, "chars": all_chars, "words": all_words})
+    rows = rows.withColumns({"classes": classes, "common": words}).drop("chars", "words")
+    ordinary = rows.where(~F.col("base_failed") & F.col(lang).isNotNull())
+    usual_classes = _usual_shares(ordinary, lang, "classes", len(CLASSES) + 1)
+    usual_words = _usual_shares(ordinary, lang, "common", len(listed))
+    to_each = [F.struct(_distance("classes", usual_classes[n]).alias("classes"), _distance("common", usual_words[n]).alias("common")) for n in sorted(usual_classes)]
     judged = F.when(F.col("n_words") >= guard_words, 1.0).otherwise(0.0)
     excess = lambda d: F.greatest(d["classes"] / most_class_distance, judged * d["common"] / most_word_distance)
     fits = F.transform(F.array(*to_each), lambda d: F.struct(excess(d).alias("excess"), d["classes"].alias("classes"), d["common"].alias("common")))
