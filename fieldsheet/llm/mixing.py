@@ -11,6 +11,7 @@ from __future__ import annotations
 import json
 from collections import deque
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -120,7 +121,8 @@ def draw_documents(docs: DataFrame, wanted: dict[str, tuple[int, int]], seed: in
 
 def _by_pattern(spark: SparkSession, values: dict[str, int], name: str) -> DataFrame:
     """A broadcast table of one value for each pattern, of which the caller holds as many."""
-    return F.broadcast(spark.createDataFrame(list(values.items()), f"pattern string, {name} long"))
+    # from Arrow, a table reaches the executors without Python workers
+    return F.broadcast(spark.createDataFrame(pa.table({"pattern": list(values), name: pa.array(values.values(), pa.int64())})))
 
 
 def mix_sources(
@@ -149,9 +151,13 @@ def mix_sources(
     routed = route_words({members[p]: n for p, n in there.items()}, {s: round(t) for s, t in zip(names, shares)}, most)
     drawn = draw_documents(sized, {p: (routed[members[p]], n) for p, n in there.items()}, seed)
     facts = {s: (n, t) for s, n, t in zip(names, sizes, shares)}
-    rows = [(p, [None if s == "~" else s[1:] for s in m], [facts[s][1] for s in m], [facts[s][0] for s in m]) for p, m in members.items()]
-    schema = "pattern string, " + ", ".join(f"{n} {t}" for n, t in RESULT_ARRAYS.items())
-    table = F.broadcast(docs.sparkSession.createDataFrame(rows, schema))
+    columns = {
+        "pattern": pa.array(members, pa.string()),
+        "sources": pa.array([[None if s == "~" else s[1:] for s in m] for m in members.values()], pa.list_(pa.string())),
+        "targets": pa.array([[facts[s][1] for s in m] for m in members.values()], pa.list_(pa.float64())),
+        "source_sizes": pa.array([[facts[s][0] for s in m] for m in members.values()], pa.list_(pa.int64())),
+    }
+    table = F.broadcast(docs.sparkSession.createDataFrame(pa.table(columns)))
     return drawn.join(table, "pattern").select("id", "size", *RESULT_ARRAYS, "copies")
 
 
