@@ -24,7 +24,7 @@ UNDETERMINED = "und"
 TABLE_BITS = 17
 #: Code points scored at a time, and labelled side by side, which bound the memory of a task.
 SLICE = 1 << 17
-GROUP = 1 << 22
+GROUP = 1 << 20
 
 
 @dataclass
