@@ -42,6 +42,15 @@ def scratch_path(spark: SparkSession, name: str) -> str:
     return f"{checkpoint_root(spark)}/{name}-{uuid.uuid4().hex[:12]}"
 
 
+def session_with(spark: SparkSession, settings: dict[str, str]) -> SparkSession:
+    """A session on the same cluster with the settings of ``spark`` and these, which ``spark`` itself doesn't get."""
+    session = spark.newSession()
+    for name, value in (spark.conf.getAll | settings).items():
+        if session.conf.isModifiable(name):
+            session.conf.set(name, value)
+    return session
+
+
 def full_uri(spark: SparkSession, path: str) -> str:
     """``path`` with the scheme and host that Spark would use for it, for writers other than Spark's."""
     hadoop = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)

@@ -13,6 +13,7 @@ from fieldsheet.functions.names import col_ref
 from fieldsheet.operators.rows import struct_rows
 from fieldsheet.plans.measurements import cast_measurements
 from fieldsheet.plans.text import REPORT_NEEDLES
+from fieldsheet.session import session_with
 from fieldsheet.streaming.publish import start_snapshots
 
 
@@ -22,16 +23,20 @@ def stream_line_counts(
     output: str,
     checkpoint: str,
     needles: Iterable[str] = REPORT_NEEDLES,
-    files_per_batch: int = 1000,
+    files_per_batch: int = 100_000,
     available_now: bool = True,
 ) -> StreamingQuery:
     """Lines holding each needle, and all lines, over text files arriving in ``source``.
 
     A file that arrives twice counts twice. Snapshots have the columns
-    ``needle, n_lines, n_total``.
+    ``needle, n_lines, n_total``. The query runs in a session of its own, so
+    ``spark.streams`` doesn't list it.
     """
     needles = list(dict.fromkeys(needles))
-    lines = spark.readStream.option("maxFilesPerTrigger", files_per_batch).text(source)
+    # Spark looks up the files of a batch before it reads them, by default in one task per file
+    tasks = str(4 * spark.sparkContext.defaultParallelism)
+    session = session_with(spark, {"spark.sql.sources.parallelPartitionDiscovery.parallelism": tasks})
+    lines = session.readStream.option("maxFilesPerTrigger", files_per_batch).text(source)
     agg = lines.agg(
         F.count(F.lit(1)).alias("_total"),
         *[F.count_if(F.col("value").contains(F.lit(n))).alias(f"_{i}") for i, n in enumerate(needles)],

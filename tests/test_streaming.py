@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from fieldsheet.streaming.counts import stream_line_counts, stream_null_counts, stream_species_counts
-from fieldsheet.streaming.publish import latest_snapshot
+from fieldsheet.streaming.publish import finished_epochs, latest_snapshot
 
 
 def test_line_counts_survive_a_restart(spark, tmp_path):
@@ -22,6 +22,21 @@ def test_line_counts_survive_a_restart(spark, tmp_path):
     assert second == {"a": (4, 10), "b": (5, 10)}
 
 
+def test_many_small_files_are_counted_in_one_batch_and_few_tasks(spark, tmp_path):
+    source = tmp_path / "in"
+    source.mkdir()
+    for i in range(1200):
+        (source / f"{i}.txt").write_bytes(b"ab\nb")
+    out = str(tmp_path / "out")
+    query = stream_line_counts(spark, str(source), out, str(tmp_path / "ckpt"))
+    query.awaitTermination()
+    assert finished_epochs(spark, out) == [0]
+    status = spark.sparkContext.statusTracker()
+    stages = {i for job in status.getJobIdsForGroup(str(query.runId)) for i in status.getJobInfo(job).stageIds}
+    assert 0 < sum(found.numTasks for i in stages if (found := status.getStageInfo(i))) < 600
+    assert {tuple(r) for r in latest_snapshot(spark, out).collect()} == {("a", 1200, 2400), ("b", 2400, 2400)}
+
+
 def _sheets(spark, rows):
     return spark.createDataFrame(
         rows, "sample_id long, species string, island string, culmen_length_mm string, culmen_depth_mm string, "
