measurement_cleaning: parse a CSV export once and count its categories once

Symptom: The cleaning job parsed the whole CSV export again for each fit, each profile, the audit and the cleaned table.
Evidence: The plan held 9 CSV scans; 5 of them only counted the values of species, island and sex. Over 1,700,000 rows the job read 18,700,001 rows.
Fix: The typed rows are written once as a columnar table, removed when the job ends, and every pass reads only its columns from there. Modes, cardinality and frequencies share one table of category value counts.
Effect: at 1 GB of input CPU 745 -> 542 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 20.70 -> 4.64 GB, longest task 15 -> 16 s, peak JVM execution memory of a task 67 -> 34 MB; at 6 GB of input CPU 2987 -> 2115 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 125.08 -> 27.89 GB, longest task 21 -> 28 s, peak JVM execution memory of a task 67 -> 34 MB; with hot keys, at 1 GB of input CPU 726 -> 485 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 20.70 -> 4.64 GB, longest task 16 -> 14 s, peak JVM execution memory of a task 67 -> 34 MB.

@@ -75,12 +75,17 @@ def column_summaries(df: DataFrame, columns: Iterable[str]) -> DataFrame:
     return _union_all(parts)
 
 
-def cardinality_profile(df: DataFrame, columns: Iterable[str]) -> DataFrame:
+def cardinality_profile(df: DataFrame, columns: Iterable[str], counts: DataFrame | None = None) -> DataFrame:
     """Per column, exact distinct values (NULL counting as one), all in one job.
 
     Columns ``column_name``, ``n_distinct``. Sentinels are values like any other.
+    ``counts``: the columns' :func:`long_value_counts`, if at hand; the rows are then not read again.
     """
-    return column_summaries(df, columns).select("column_name", "n_distinct")
+    if counts is None:
+        return column_summaries(df, columns).select("column_name", "n_distinct")
+    columns = list(columns)
+    distinct = counts.agg(*[F.count_if(F.col("column_name") == c).alias(f"_{i}") for i, c in enumerate(columns)])
+    return struct_rows(distinct, [{"column_name": F.lit(c), "n_distinct": F.col(f"_{i}")} for i, c in enumerate(columns)])
 
 
 def value_counts(df: DataFrame, column: str, value: str = "value", count: str = "n") -> DataFrame:
@@ -111,20 +116,27 @@ def _most_frequent(counts: DataFrame) -> DataFrame:
     )
 
 
-def column_modes(df: DataFrame, columns: Iterable[str], exclude: Iterable[str] = (), skip_null: bool = False) -> DataFrame:
+def column_modes(
+    df: DataFrame,
+    columns: Iterable[str],
+    exclude: Iterable[str] = (),
+    skip_null: bool = False,
+    counts: DataFrame | None = None,
+) -> DataFrame:
     """Most frequent value of each column: ``(column_name, mode, mode_is_null, n)``.
 
     NULL and every value compete unless ``skip_null`` or ``exclude`` remove them.
     Ties go to the smallest value by code point, NULL last. A column with no
-    candidate gets no row.
+    candidate gets no row. ``counts``: the columns' :func:`long_value_counts`, if at hand;
+    the rows are then not read again.
     """
-    stacked = long_values(df, columns)
+    counts = long_value_counts(df, columns) if counts is None else counts
     exclude = list(exclude)
     if exclude:
-        stacked = stacked.filter(~F.col("value").isin(exclude) | F.col("value").isNull())
+        counts = counts.filter(~F.col("value").isin(exclude) | F.col("value").isNull())
     if skip_null:
-        stacked = stacked.filter(F.col("value").isNotNull())
-    return _most_frequent(stacked.groupBy("column_name", "value").agg(F.count(F.lit(1)).alias("n")))
+        counts = counts.filter(F.col("value").isNotNull())
+    return _most_frequent(counts)
 
 
 def top_value(df: DataFrame, column: str) -> DataFrame:

@@ -100,12 +100,19 @@ class ModeRepair:
         )
 
 
-def fit_mode_repair(df: DataFrame, columns: Iterable[str], sentinels: Iterable[str] = CATEGORY_SENTINELS) -> ModeRepair:
+def fit_mode_repair(
+    df: DataFrame,
+    columns: Iterable[str],
+    sentinels: Iterable[str] = CATEGORY_SENTINELS,
+    counts: DataFrame | None = None,
+) -> ModeRepair:
     """Per column, the most frequent value among non-NULL, non-sentinel values.
 
     Ties go to the smallest value by code point. A column with no valid value maps
-    to None and is left unchanged. One scan answers every column.
+    to None and is left unchanged. One scan answers every column, or none if the
+    columns' value ``counts`` are given.
     """
     columns, sentinels = list(columns), tuple(sentinels)
-    found = {r["column_name"]: r["mode"] for r in column_modes(df, columns, exclude=sentinels, skip_null=True).collect()}
+    modes = column_modes(df, columns, exclude=sentinels, skip_null=True, counts=counts)
+    found = {r["column_name"]: r["mode"] for r in modes.collect()}
     return ModeRepair({c: found.get(c) for c in columns}, sentinels)

@@ -8,6 +8,7 @@ replaces category sentinels with each column's mode, and audits the result.
 
 from __future__ import annotations
 
+from contextlib import nullcontext
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -29,6 +30,7 @@ from fieldsheet.operators.repair import (
 )
 from fieldsheet.operators.selection import cast_columns, drop_columns, rename_columns, select_columns
 from fieldsheet.plans import sqltext as _q
+from fieldsheet.session import scratch_table
 from fieldsheet.sources.csv import read_csv_text
 from fieldsheet.sources.tables import MEASUREMENTS, read_table
 
@@ -62,16 +64,16 @@ class MeasurementRepair:
         return self.modes.transform(self.means.transform(cast))
 
 
-def fit_measurement_repair(cast: DataFrame) -> MeasurementRepair:
+def fit_measurement_repair(cast: DataFrame, category_counts: DataFrame | None = None) -> MeasurementRepair:
     """Fit the mean fills and the category modes over all rows of a cast table.
 
     Two aggregates: the means read only the measurement columns and the modes only
     the category columns, so on a columnar table the two scans together read each
-    column once.
+    column once. With ``category_counts`` the modes come from these value counts.
     """
     return MeasurementRepair(
         fit_mean_fill(cast, MEASUREMENT_COLUMNS, scale=MEAN_SCALE),
-        fit_mode_repair(cast, CATEGORY_COLUMNS, CATEGORY_SENTINELS),
+        fit_mode_repair(cast, CATEGORY_COLUMNS, CATEGORY_SENTINELS, category_counts),
     )
 
 
@@ -95,13 +97,18 @@ def cleaning_run(raw: DataFrame) -> CleaningRun:
     columns for NULL or empty values.
     """
     cast = cast_measurements(raw)
-    repair = fit_measurement_repair(cast)
+    return _run_over(cast, profiling.long_value_counts(cast, CATEGORY_COLUMNS))
+
+
+def _run_over(cast: DataFrame, category_counts: DataFrame) -> CleaningRun:
+    """:func:`cleaning_run` over a cast table and the value counts of its category columns."""
+    repair = fit_measurement_repair(cast, category_counts)
     cleaned = repair.transform(cast)
     return CleaningRun(
         cleaned=cleaned,
         null_counts=profiling.null_counts(cast),
-        cardinality=profiling.cardinality_profile(cast, CATEGORY_COLUMNS),
-        value_counts=profiling.long_value_counts(cast, CATEGORY_COLUMNS),
+        cardinality=profiling.cardinality_profile(cast, CATEGORY_COLUMNS, category_counts),
+        value_counts=category_counts,
         audit=null_or_empty_counts(cleaned, CATEGORY_COLUMNS),
         repair=repair,
     )
@@ -132,9 +139,17 @@ def clean_measurement_sheets(
     spark: SparkSession, source: str, output_dir: str, csv: bool = False, multi_line: bool = True
 ) -> list[str]:
     """The cleaning job from stored sheets (parquet) or a headed CSV export to its
-    output tables: the cleaned sheets, the profiles before repair and the audit."""
+    output tables: the cleaned sheets, the profiles before repair and the audit.
+
+    Every fit and profile is a pass of its own, so a CSV export is first written as a
+    columnar table of typed rows: its text is parsed once, and each pass then reads only
+    its columns. The category values are counted once for the modes and both profiles.
+    """
     raw = read_measurement_csv(spark, source, multi_line) if csv else spark.read.parquet(source)
-    return write_cleaning_run(cleaning_run(raw), output_dir)
+    cast = cast_measurements(raw)
+    with scratch_table(cast, "typed-sheets") if csv else nullcontext(cast) as typed:
+        with scratch_table(profiling.long_value_counts(typed, CATEGORY_COLUMNS), "category-counts") as counts:
+            return write_cleaning_run(_run_over(typed, counts), output_dir)
 
 
 def clean_measurements(raw: DataFrame) -> DataFrame:

@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import pytest
+
+from fieldsheet.operators import profiling
 from fieldsheet.operators.repair import fill_gaps, fit_mean_fill, fit_mode_repair, replace_values
 from fieldsheet.plans.measurements import clean_measurements, fit_measurement_repair, cast_measurements
 
@@ -81,3 +84,53 @@ def test_cleaning_job_writes_every_output_table(spark, sf_dir, tmp_path):
     assert [p.rsplit("/", 1)[1] for p in paths] == ["cleaned", "null_counts", "cardinality", "value_counts", "audit"]
     assert spark.read.parquet(paths[0]).count() == spark.read.parquet(source).count()
     assert spark.read.parquet(paths[4]).count() == 3
+
+
+# Made up for the test: gaps, sentinels, blanks, an unknown number and a row that comes twice.
+SHEET_ROWS = [
+    (1, "Adelie", "Dream", "39.1", "18.7", "181", "3750", "MALE", "seen from afar,\nthen caught"),
+    (1, "Adelie", "Dream", "39.1", "18.7", "181", "3750", "MALE", "seen from afar,\nthen caught"),
+    (2, "NA", ".", "NA", "NaN", "", None, "NA", None),
+    (3, "Gentoo", "", "46,1", " 13.2 ", "211", "4500", None, ""),
+    (4, None, "Biscoe", "50.0", "16.3", "230", "5700", ".", 'a "quoted" remark'),
+]
+SHEET_SCHEMA = (
+    "sample_id bigint, species string, island string, culmen_length_mm string, culmen_depth_mm string, "
+    "flipper_length_mm string, body_mass_g string, sex string, remarks string"
+)
+
+
+@pytest.mark.parametrize("rows", [SHEET_ROWS, []], ids=["odd rows", "no rows"])
+def test_cleaning_job_parses_a_csv_export_once_and_reports_the_same(spark, tmp_path, monkeypatch, rows):
+    from fieldsheet.plans import measurements
+    from fieldsheet.sources.csv import write_csv
+
+    raw = spark.createDataFrame(rows, SHEET_SCHEMA)
+    outputs = ["cleaned", "null_counts", "cardinality", "value_counts", "audit"]
+    plain = measurements.cleaning_run(raw)
+    expected = {name: sorted(map(repr, getattr(plain, name).collect())) for name in outputs}
+    write_csv(raw, str(tmp_path / "sheets"))
+    read = []
+
+    def noting_inputs(fit_or_write):
+        def noted(given, *args):
+            tables = [getattr(given, name) for name in outputs] if isinstance(given, measurements.CleaningRun) else [given]
+            read.extend(f for df in tables for f in df.inputFiles())
+            return fit_or_write(given, *args)
+
+        return noted
+
+    for name in ["fit_measurement_repair", "write_cleaning_run"]:
+        monkeypatch.setattr(measurements, name, noting_inputs(getattr(measurements, name)))
+    paths = measurements.clean_measurement_sheets(spark, str(tmp_path / "sheets"), str(tmp_path / "out"), csv=True)
+    assert {n: sorted(map(repr, spark.read.parquet(p).collect())) for n, p in zip(outputs, paths, strict=True)} == expected
+    assert read and not [f for f in read if f.endswith(".csv")]
+
+
+def test_modes_and_cardinality_from_value_counts_equal_those_from_rows(spark):
+    values = [("b", None), ("b", None), ("a", "NA"), ("a", "x"), (None, ""), ("NA", "."), ("NA", "."), ("NA", ".")]
+    for df in [spark.createDataFrame(values, "s string, t string"), spark.createDataFrame([], "s string, t string")]:
+        counts = profiling.long_value_counts(df, ["s", "t"])
+        assert fit_mode_repair(df, ["s", "t"], counts=counts) == fit_mode_repair(df, ["s", "t"])
+        from_counts, from_rows = (profiling.cardinality_profile(df, ["s", "t"], c) for c in (counts, None))
+        assert sorted(from_counts.collect()) == sorted(from_rows.collect())
