file_keywords: shuffle only the rarer words of each text

Symptom: Finding keywords moved every word of every text across the cluster up to three times, far more than the texts themselves take.
Evidence: Over 20,000 texts (0.02 GB) the job wrote 164.7 MB of shuffle: word counts by text and word, the same counts again to meet each word's number of texts, then the scores by text.
Fix: A text's words are counted within its own row; only texts that share a key, or have none, are still merged by a shuffle. The 10,000 most widespread words, a fixed number at any size, are broadcast to score them in place. Only other words are shuffled to be scored, and then the best words of each text.
Effect: at 1 GB of input CPU 476 -> 358 s, shuffle 1.87 -> 0.07 GB, spill 0.00 -> 0.00 GB, read 0.54 -> 0.52 GB, longest task 16 -> 15 s, peak JVM execution memory of a task 403 -> 403 MB; at 6 GB of input CPU 2536 -> 1467 s, shuffle 12.16 -> 0.41 GB, spill 3.28 -> 2.92 GB, read 3.43 -> 3.14 GB, longest task 67 -> 45 s, peak JVM execution memory of a task 1275 -> 940 MB; with hot keys, at 1 GB of input CPU 424 -> 364 s, shuffle 1.87 -> 0.07 GB, spill 0.00 -> 0.00 GB, read 0.54 -> 0.52 GB, longest task 12 -> 14 s, peak JVM execution memory of a task 403 -> 403 MB.

@@ -22,6 +22,8 @@ from fieldsheet.sources.text import bodies_to_lines, read_lines
 REPORT_NEEDLES = ["a", "b"]
 SHARED_SCAN_NEEDLES = ["a", "b", "Spark", "ü", " "]
 PAIR_NEEDLE = "ab"
+# Most words that keyword scoring sends to every task, however large the vocabulary.
+WIDESPREAD_WORDS = 10_000
 
 
 def count_lines_containing(lines: DataFrame, needles: Iterable[str], column: str = "value") -> DataFrame:
@@ -97,22 +99,48 @@ def word_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     return count_words(read_table(spark, tables_dir, TEXT_FILES))
 
 
+def _occurrences(texts: DataFrame) -> DataFrame:
+    """``key``, ``word`` and its occurrences ``n`` in one text, from rows of ``key`` and its sorted ``words``.
+
+    Equal words stand side by side, so each row is counted where it lies: from the first
+    of a word to the first of the next.
+    """
+    place = F.sequence(F.lit(0), F.size("words") - 1)
+    firsts = F.filter(place, lambda i: ~F.get("words", i).eqNullSafe(F.get("words", i - 1)))
+    counted = F.transform(
+        "firsts",
+        lambda i, k: F.struct(
+            F.get("words", i).alias("word"),
+            (F.coalesce(F.get("firsts", k + 1), F.size("words")) - i).cast("bigint").alias("n"),
+        ),
+    )
+    return texts.withColumn("firsts", firsts).select("key", F.inline(counted))
+
+
 def keywords(texts: DataFrame, key: str = "file_id", column: str = "body", most: int = 10) -> DataFrame:
     """The words that most set each text apart: ``key``, ``rank``, ``word``, ``n`` and ``score``.
 
     A word's score is its occurrences in the text times the logarithm of all texts per text
     that holds it. Words are those of :func:`count_words`; one that every text holds is
     left out. Ties go to the smallest word by code point. Texts need different keys.
+
+    Most words of a text are also in many other texts. A bounded table of the most
+    widespread words goes to every task, so only the other words are shuffled to be scored.
     """
     words = F.filter(F.split(F.col(column), "[ \\t\\n\\r]+"), lambda w: w != "")
-    found = texts.select(F.col(key).alias("key"), F.explode(words).alias("word"))
-    # read twice: to count the texts of each word, and to score
-    found = materialize(found.groupBy("key", "word").agg(F.count(F.lit(1)).alias("n")), "words-of-texts")
-    total = texts.count()
-    spread = found.groupBy("word").agg(F.count(F.lit(1)).alias("n_files")).where(F.col("n_files") < total)
+    total, keys = texts.agg(F.count(F.lit(1)), F.count_distinct(key)).first()
+    found = _occurrences(texts.select(F.col(key).alias("key"), F.sort_array(words).alias("words")))
+    if keys < total:  # texts that share a key, or have none, count as one
+        found = found.groupBy("key", "word").agg(F.sum("n").alias("n"))
+    # written once, since widespread and other words are scored in passes of their own
+    found = materialize(found, "words-of-texts")
+    spread = materialize(found.groupBy("word").agg(F.count(F.lit(1)).alias("n_files")), "texts-of-words")
+    widespread = F.broadcast(spread.orderBy(F.desc("n_files"), "word").limit(WIDESPREAD_WORDS))
+    others = found.join(widespread, "word", "left_anti").join(spread, "word")
     score = F.round(F.col("n") * F.log(F.lit(float(total)) / F.col("n_files")), 6)
+    scored = found.join(widespread, "word").unionByName(others).where(F.col("n_files") < total).withColumn("score", score)
     best = Window.partitionBy("key").orderBy(F.desc("score"), "word")
-    ranked = found.join(spread, "word").withColumn("score", score).withColumn("rank", F.row_number().over(best))
+    ranked = scored.withColumn("rank", F.row_number().over(best))
     return ranked.where(F.col("rank") <= most).select(F.col("key").alias(key), "rank", "word", "n", "score")
 
 

@@ -41,6 +41,24 @@ def test_line_counts_read_the_bodies_once_and_shuffle_one_row_per_task(spark, sf
     assert plan.count("Exchange SinglePartition") == 1
 
 
+def test_keywords_shuffle_neither_whole_texts_nor_widespread_words(spark, sf_dir, monkeypatch):
+    written, materialize = {}, text.materialize
+
+    def noted(df, name):
+        written[name] = _plan(df)
+        return materialize(df, name)
+
+    monkeypatch.setattr(text, "materialize", noted)
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")  # as for a vocabulary too large to send around
+    try:
+        plan = _plan(text.file_keywords(spark, sf_dir))
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    assert "Exchange" not in written["words-of-texts"]
+    assert plan.count("SortMergeJoin") == 1 and "LeftAnti" in plan[plan.index("SortMergeJoin") :]
+    assert plan.count("TakeOrderedAndProject(limit=10000") == plan.count("BroadcastExchange") == 2
+
+
 def test_preview_returns_stored_rows(spark, sf_dir):
     preview = manifest.manifest_preview(spark, sf_dir)
     stored = spark.read.parquet(f"{sf_dir}/passenger_manifest.parquet")

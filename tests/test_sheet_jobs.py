@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import math
+import re
+from collections import Counter
 from datetime import datetime, timedelta
 from itertools import permutations
 
@@ -169,3 +172,26 @@ def test_keywords_rank_rare_words_first(spark):
     assert sorted((r["file_id"], r["rank"], r["word"], r["n"]) for r in found) == [
         (1, 1, "gull", 2), (1, 2, "cliff", 1), (2, 1, "owl", 1), (4, 1, "a", 1), (4, 2, "b", 1),
     ]
+
+
+def plain_keywords(rows, most):
+    """Keywords by definition: texts that share a key, or have none, count as one."""
+    words = {}
+    for key, body in rows:
+        words.setdefault(key, Counter()).update(w for w in re.split("[ \t\n\r]+", body or "") if w)
+    n_files = Counter(w for counted in words.values() for w in counted)
+    found = []
+    for key, counted in words.items():
+        scores = [(-round(n * math.log(len(rows) / n_files[w]), 6), w, n) for w, n in counted.items() if n_files[w] < len(rows)]
+        found += [(key, rank, w, n, pytest.approx(-s)) for rank, (s, w, n) in enumerate(sorted(scores)[:most], 1)]
+    return sorted(found, key=lambda r: (r[0] or 0, r[1]))
+
+
+@pytest.mark.parametrize("widespread", [0, 2, 10_000])
+@pytest.mark.parametrize("keys", [[1, 2, 3, 4, 5, 6, 7], [1, 2, 2, None, None, 1, 3]], ids=["different keys", "shared and missing keys"])
+def test_keywords_equal_their_definition(spark, monkeypatch, keys, widespread):
+    monkeypatch.setattr(text, "WIDESPREAD_WORDS", widespread)
+    bodies = ["the gull gull\tcliff", " the owl\r\nthe ", "the", "the owl b a a", None, "", " \n"]
+    rows = list(zip(keys, bodies, strict=True))
+    found = text.keywords(spark.createDataFrame(rows, "file_id int, body string"), most=3).collect()
+    assert sorted(map(tuple, found), key=lambda r: (r[0] or 0, r[1])) == plain_keywords(rows, 3)
